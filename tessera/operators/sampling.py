@@ -46,8 +46,10 @@ def ordered_index(df: DataFrame, col: str, idx_col: str = "idx", buckets: int =
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()["b"] or []
     bounds = sorted(set(bounds))
-    bound_arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{df.schema[col].dataType.simpleString()}>")
-    bucketed = values.withColumn("bucket", F.size(F.filter(bound_arr, lambda b: b < F.col(col))))
+    bucket = F.lit(len(bounds))
+    for i in reversed(range(len(bounds))):
+        bucket = F.when(F.col(col) <= F.lit(bounds[i]), F.lit(i)).otherwise(bucket)
+    bucketed = values.withColumn("bucket", bucket)
     ranked = bucketed.withColumn("rn", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
     sizes = ranked.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     offsets = sizes.select(
