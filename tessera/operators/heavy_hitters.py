@@ -1,0 +1,75 @@
+"""Frequent values in bounded memory with mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into a summary of at
+most ``k`` counters: counts are added, then the (k+1)-th largest counter is
+subtracted from all and non-positive counters are dropped. Summaries of all
+tasks are summed per value and reduced the same way once more. A value's
+summary count ``c`` then satisfies ``true - e <= c <= true`` with
+``e = (n - sum of counters) / (k + 1) <= n / (k + 1)``.
+
+Reported counts are ``c + floor(e)``: never below the true count and at most
+``n / (k + 1)`` above it. Every value with more than ``n / (k + 1)`` rows
+survives in the summary.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(col: str, k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        n = 0
+        for batch in batches:
+            values = batch[col]
+            n += len(values)
+            counts = values.value_counts(dropna=False)
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"value": list(summary.index), "counter": summary.to_numpy(dtype="int64"), "is_total": False})
+        total = pd.DataFrame({"value": [None], "counter": [n], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return fold
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int = 199, min_share: float = 0.01) -> DataFrame:
+    """``(value, rows)`` for values whose estimated count reaches ``min_share``
+    of all rows. Estimates are at least the true count and at most
+    ``n / (k + 1)`` above it, so with ``k = 199`` every value with a true share
+    of 1% is reported, and nothing below 0.5%.
+
+    The merged summaries hold at most ``k`` rows per task, so the final
+    reduction is small; its three scalars (row total, cut, counter mass) are
+    read on the driver.
+    """
+    spark = df.sparkSession
+    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        _summaries(col, k), "value string, counter long, is_total boolean"
+    )
+    merged = parts.groupBy("is_total", "value").agg(F.sum("counter").alias("counter")).persist()
+    try:
+        n_rows = merged.filter("is_total").agg(F.sum("counter")).first()[0] or 0
+        counters = merged.filter(~F.col("is_total") & (F.col("counter") > 0)).select("value", "counter")
+        top = counters.orderBy(F.desc("counter")).limit(k + 1).collect()
+        cut = top[k]["counter"] if len(top) > k else 0
+        reduced = counters.select("value", (F.col("counter") - F.lit(cut)).alias("c")).filter(F.col("c") > 0)
+        reduced = spark.createDataFrame(reduced.collect(), "value string, c long")
+    finally:
+        merged.unpersist()
+    mass = reduced.agg(F.sum("c")).first()[0] or 0
+    slack = (n_rows - mass) // (k + 1)
+    est = reduced.select(F.col("value").alias(col), (F.col("c") + F.lit(slack)).cast("bigint").alias("rows"))
+    return est.filter(F.col("rows") >= F.lit(min_share * n_rows))
