@@ -19,8 +19,11 @@ second last name, sex, birth day, birth month, birth year, postcode."""
 
 HEADER_MARKER = "id_1"
 
-_ID = r"^[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_SCORE = rf"(?:{_NUMBER}|\?|NaN)?"
+LINE_PATTERN = rf"^[0-9]{{1,19}},[0-9]{{1,19}}(?:,{_SCORE}){{9}},(?i:true|false)$"
+"""A valid pair line: two unsigned integer ids, nine scores (a number, ``?``,
+``NaN`` or nothing) and a true/false flag in any case."""
 _MISSING = ["?", "", "NaN"]
 
 
@@ -29,20 +32,17 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, value_col:
     return lines.filter(~F.col(value_col).contains(marker))
 
 
-def _valid_line(fields) -> F.Column:
-    checks = [F.size(fields) == 12]
-    for i in (0, 1):
-        f = F.get(fields, i)
-        checks.append(f.rlike(_ID))
-        checks.append(f.try_cast("bigint").isNotNull())
-    for i in range(2, 11):
-        f = F.get(fields, i)
-        checks.append(f.isin(_MISSING) | f.rlike(_NUMBER))
-    checks.append(F.lower(F.get(fields, 11)).isin("true", "false"))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & F.coalesce(c, F.lit(False))
-    return ok
+def valid_line(value: F.Column) -> F.Column:
+    """True when a line has the pair layout and both ids fit 64 bits.
+
+    It reads the raw line only, so when Spark pushes the check below the
+    parsing projection it still costs one regular-expression match per line.
+    Ids of up to 18 digits always fit; only a 19-digit id is range-checked.
+    """
+    first, second = F.split_part(value, F.lit(","), F.lit(1)), F.split_part(value, F.lit(","), F.lit(2))
+    long_id = value.rlike(r"^(?:[0-9]{19},|[0-9]+,[0-9]{19},)")
+    fits = first.try_cast("bigint").isNotNull() & second.try_cast("bigint").isNotNull()
+    return F.coalesce(value.rlike(LINE_PATTERN) & F.when(long_id, fits).otherwise(F.lit(True)), F.lit(False))
 
 
 def parse_pairs(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
@@ -52,21 +52,22 @@ def parse_pairs(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     fields: two non-negative 64-bit ids, nine scores where ``?``, an empty field
     or ``NaN`` mean missing (NULL), and a ``true``/``false`` flag in any case.
     Any other line raises an error when the job runs. Validation is a filter,
-    so it runs on every line even when later steps select few columns.
+    so it runs on every line even when later steps select few columns; each
+    line is split once, in the projection after it.
     """
     body = drop_header_lines(lines, marker)
-    split = body.select("path", "line_no", F.split(F.col("value"), ",", -1).alias("fields"))
-    checked = split.filter(
-        F.when(_valid_line(F.col("fields")), F.lit(True)).otherwise(
+    checked = body.filter(
+        F.when(valid_line(F.col("value")), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("malformed pair line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")))
         )
     )
+    split = checked.select("path", "line_no", F.split(F.col("value"), ",", -1).alias("fields"))
     fields = F.col("fields")
     scores = [
         nan_to_null(F.when(~F.get(fields, i + 2).isin(_MISSING), F.get(fields, i + 2).cast("double"))).alias(name)
         for i, name in enumerate(SCORE_COLUMNS)
     ]
-    return checked.select(
+    return split.select(
         "path",
         "line_no",
         F.get(fields, 0).cast("bigint").alias("id_1"),
