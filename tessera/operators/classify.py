@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import accuracy_by
+from tessera.tables import spread
 
 Params = tuple[str, int, int]
 
@@ -69,8 +70,8 @@ def fit_tree(train: DataFrame, impurity: str = "gini", max_depth: int = 4, max_b
     """
     return DecisionTreeClassifier(
         impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=max_depth > 10,
-        checkpointInterval=10,
-    ).fit(train)
+        checkpointInterval=10, maxMemoryInMB=512,
+    ).fit(spread(train))
 
 
 def fit_forest(
@@ -86,8 +87,8 @@ def fit_forest(
     feature count at each split for classification."""
     return RandomForestClassifier(
         numTrees=num_trees, impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
-        featureSubsetStrategy=subset, seed=seed, cacheNodeIds=True, checkpointInterval=10,
-    ).fit(train)
+        featureSubsetStrategy=subset, seed=seed, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
+    ).fit(spread(train))
 
 
 def predict_tree(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:
@@ -134,8 +135,8 @@ def tune_trees(
     and scores it on the same validation part (and on the train part when
     asked), one scoring pass per candidate. Returns one row per candidate."""
     spark = train.sparkSession
-    train = train.persist()
-    validation = validation.persist()
+    train = spread(train).persist()
+    validation = spread(validation).persist()
     both = train.withColumn("_part", F.lit("train")).unionByName(validation.withColumn("_part", F.lit("validation")))
     scoring = both if with_train_accuracy else validation.withColumn("_part", F.lit("validation"))
     rows = []

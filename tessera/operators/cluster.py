@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import euclidean
+from tessera.tables import spread
 
 
 def fit_kmeans(
     df: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 100, tol: float = 1e-7, features: str = "features"
 ) -> KMeansModel:
     """K-means (k-means|| start) on the unscaled ``features`` array column,
-    iterated until no centroid moves more than ``tol``."""
-    vec = df.select(array_to_vector(F.col(features)).alias("features"))
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
+    iterated until no centroid moves more than ``tol``.
+
+    Near-identical rows can leave fewer than ``k`` distinct starting centres,
+    giving fewer clusters; the default row solver handles that. The vectors
+    are persisted for the iterations and released after.
+    """
+    vec = spread(df.select(array_to_vector(F.col(features)).alias("features"))).persist()
+    try:
+        return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
+    finally:
+        vec.unpersist()
 
 
 def centers(model: KMeansModel) -> list[list[float]]:
@@ -72,7 +81,7 @@ def clustering_score(df: DataFrame, k: int, seed: int = 42, features: str = "fea
 def sweep_k(df: DataFrame, ks: Sequence[int] = tuple(range(5, 41, 5)), seed: int = 42) -> DataFrame:
     """``(k, score)`` for each k, all fitted on the same persisted input."""
     spark = df.sparkSession
-    data = df.select("features").persist()
+    data = spread(df.select("features")).persist()
     try:
         rows = [(int(k), clustering_score(data, k, seed)[0]) for k in ks]
     finally:

@@ -58,3 +58,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` partitions (default: the
+    cluster's default parallelism).
+
+    Iterative learners read their input many times; an input made of a few
+    large files would otherwise keep most cores idle on every pass. Inputs
+    that already have enough partitions pass through unchanged, without a
+    shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
