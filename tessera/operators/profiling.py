@@ -86,3 +86,67 @@ def approx_quantiles(
         q = F.percentile_approx(F.col(c), probs, accuracy)
         structs.append(F.struct(F.lit(c).alias("feature"), *[F.get(q, i).alias(n) for i, n in enumerate(names)]))
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+
+
+def moments_by(df: DataFrame, cols: Sequence[str], by: str, extra: Sequence[F.Column] = ()) -> DataFrame:
+    """Per (``by`` value, column): ``rows``, ``n``, ``missing``, ``mean``,
+    ``m2`` (sum of squared deviations), ``min`` and ``max`` in one
+    aggregation, plus any ``extra`` named aggregates per ``by`` value. The
+    moments merge exactly across groups (see ``stats_from_moments``), so
+    several profiles can share one scan."""
+    structs = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.count(F.col(c)).alias("n"),
+            F.count_if(F.col(c).isNull()).alias("missing"),
+            F.avg(F.col(c)).alias("mean"),
+            (F.var_pop(F.col(c)) * F.count(F.col(c))).alias("m2"),
+            F.min(F.col(c)).alias("min"),
+            F.max(F.col(c)).alias("max"),
+        )
+        for c in cols
+    ]
+    grouped = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), *extra, F.array(*structs).alias("s"))
+    return grouped.select(by, "rows", *[c for c in grouped.columns if c not in (by, "rows", "s")], F.inline("s"))
+
+
+def stats_from_moments(moments: DataFrame, by: str | None = None) -> DataFrame:
+    """``column_stats`` rows from ``moments_by`` rows: per group when ``by`` is
+    given, else merged over all groups (pooled mean and sum of squares)."""
+    keys = [by, "feature"] if by else ["feature"]
+    if by:
+        merged = moments
+    else:
+        pooled = moments.groupBy("feature").agg(
+            F.sum("n").alias("n_all"),
+            (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("mean_all"),
+        )
+        joined = moments.join(pooled, "feature")
+        merged = joined.groupBy("feature").agg(
+            F.first("n_all").alias("n"),
+            F.sum("missing").alias("missing"),
+            F.first("mean_all").alias("mean"),
+            F.sum(
+                F.coalesce(F.col("m2"), F.lit(0.0))
+                + F.col("n") * F.pow(F.coalesce(F.col("mean") - F.col("mean_all"), F.lit(0.0)), 2)
+            ).alias("m2"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+        )
+    return merged.select(
+        *keys,
+        F.col("n").cast("bigint").alias("n"),
+        F.col("missing").cast("bigint").alias("missing"),
+        F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
+        F.when(F.col("n") > 0, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / F.col("n"))).alias("stddev"),
+        "min",
+        "max",
+    )
+
+
+def contrast_from_moments(moments: DataFrame, flag: str) -> DataFrame:
+    """``class_contrast`` rows from ``moments_by(df, cols, flag)`` rows."""
+    return moments.groupBy("feature").agg(
+        F.sum("missing").cast("bigint").alias("missing"),
+        (F.max(F.when(F.col(flag), F.col("mean"))) - F.max(F.when(~F.col(flag), F.col("mean")))).alias("mean_diff"),
+    )

@@ -37,25 +37,25 @@ def split_parts(
 def ordered_index(df: DataFrame, col: str, idx_col: str = "idx", buckets: int = 64) -> DataFrame:
     """Distinct values of ``col`` with a dense 0-based index in ascending order.
 
-    A global ``row_number`` would sort every value in one task. Instead, value
-    quantiles cut the values into ordered buckets; each bucket is ranked on
-    its own and shifted by the sizes of the buckets before it (one small
-    table of ``buckets`` rows). The result equals the global ascending rank.
+    A global ``row_number`` would sort every value in one task. Instead,
+    approximate quantiles of ``col`` cut the values into ordered buckets; the
+    distinct values of each bucket are ranked on their own, and each rank is
+    shifted by the number of values in the buckets before it. Only the
+    bucket bounds and sizes (at most ``buckets`` numbers each) reach the
+    driver. The result equals the global ascending rank.
     """
-    values = df.select(col).distinct()
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = values.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()["b"] or []
+    bounds = df.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()["b"] or []
     bounds = sorted(set(bounds))
     bucket = F.lit(len(bounds))
     for i in reversed(range(len(bounds))):
         bucket = F.when(F.col(col) <= F.lit(bounds[i]), F.lit(i)).otherwise(bucket)
-    bucketed = values.withColumn("bucket", bucket)
-    ranked = bucketed.withColumn("rn", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
-    sizes = ranked.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "bucket",
-        F.coalesce(
-            F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-    )
-    return ranked.join(F.broadcast(offsets), "bucket").select(col, (F.col("offset") + F.col("rn")).alias(idx_col))
+    values = df.select(col).distinct().withColumn("bucket", bucket)
+    ranked = values.withColumn("rn", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
+    sizes = dict(ranked.groupBy("bucket").count().collect())
+    offset, running = F.lit(0), 0
+    for b in range(len(bounds) + 1):
+        if b:
+            offset = F.when(F.col("bucket") == F.lit(b), F.lit(running)).otherwise(offset)
+        running += sizes.get(b, 0)
+    return ranked.select(col, (offset + F.col("rn")).cast("long").alias(idx_col))

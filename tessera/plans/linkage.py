@@ -11,6 +11,7 @@ tables; the tests compare each job with its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import linkage as lk
 from tessera.operators import profiling as prof
@@ -83,19 +84,34 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def linkage_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole linkage study.
 
-    Parses once into a written pairs table, then writes the match counts, the
-    score statistics overall and by flag, the class contrast and the cutoff
-    counts beside it. Returns the cutoff counts.
+    Parses once into a written pairs table, then makes one pass over it: a
+    single aggregation per match flag gives counts, score moments and cutoff
+    counts. The match counts, the score statistics overall and by flag, the
+    class contrast and the cutoff counts are all derived from that small
+    table and written beside the pairs. Returns the cutoff counts.
     """
     out_dir = out_dir or new_run_dir(spark, "linkage_report")
     pairs = write_table(_pairs(spark, base_dir), f"{out_dir}/pairs")
-    write_table(prof.value_counts(pairs, "matched", "pairs").coalesce(1), f"{out_dir}/match_counts")
-    write_table(prof.column_stats(pairs, src.SCORE_COLUMNS).coalesce(1), f"{out_dir}/column_stats")
+    scored = pairs.withColumn("score", lk.match_score())
+    cuts = [F.count_if(F.col("score") >= F.lit(c)).alias(f"cut_{i}") for i, c in enumerate(lk.DEFAULT_CUTOFFS)]
+    moments = prof.moments_by(scored, src.SCORE_COLUMNS, "matched", extra=cuts)
+    summary = write_table(moments.coalesce(1), f"{out_dir}/profile")
+    per_flag = summary.select("matched", "rows", *[f"cut_{i}" for i in range(len(lk.DEFAULT_CUTOFFS))]).distinct()
     write_table(
-        prof.column_stats_by(pairs, src.SCORE_COLUMNS, "matched").coalesce(1), f"{out_dir}/column_stats_by_class"
+        per_flag.select("matched", F.col("rows").alias("pairs")).orderBy(F.desc("pairs"), "matched").coalesce(1),
+        f"{out_dir}/match_counts",
     )
-    write_table(prof.class_contrast(pairs, src.SCORE_COLUMNS, "matched").coalesce(1), f"{out_dir}/class_contrast")
-    return write_table(lk.threshold_counts(lk.match_scores(pairs)).coalesce(1), f"{out_dir}/threshold_counts")
+    write_table(prof.stats_from_moments(summary).coalesce(1), f"{out_dir}/column_stats")
+    write_table(prof.stats_from_moments(summary, "matched").coalesce(1), f"{out_dir}/column_stats_by_class")
+    write_table(prof.contrast_from_moments(summary, "matched").coalesce(1), f"{out_dir}/class_contrast")
+    cutoff_rows = F.array(
+        *[
+            F.struct(F.lit(float(c)).alias("cutoff"), F.col(f"cut_{i}").alias("pairs"))
+            for i, c in enumerate(lk.DEFAULT_CUTOFFS)
+        ]
+    )
+    thresholds = per_flag.select("matched", F.inline(cutoff_rows)).filter(F.col("pairs") > 0)
+    return write_table(thresholds.select("cutoff", "matched", "pairs").coalesce(1), f"{out_dir}/threshold_counts")
 
 
 # Reference statements in DuckDB SQL over the raw tables.

@@ -113,3 +113,17 @@ def test_quantiles_are_within_rank_error(spark, sf001):
             lo = (col < v).sum()
             hi = (col <= v).sum()
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_report_side_outputs_equal_standalone_reports(spark, odd, scratch):
+    plans.linkage_report(spark, odd, scratch)
+    for name, sql in [
+        ("match_counts", plans.MATCH_COUNTS_SQL),
+        ("column_stats", plans.COLUMN_STATS_SQL),
+        ("column_stats_by_class", plans.COLUMN_STATS_BY_CLASS_SQL),
+        ("class_contrast", plans.CLASS_CONTRAST_SQL),
+        ("threshold_counts", plans.THRESHOLD_COUNTS_SQL),
+    ]:
+        written = spark.read.parquet(f"{scratch}/{name}")
+        expected = duck(odd, sql)
+        assert_same(written.select(*expected.columns), expected)
