@@ -49,10 +49,11 @@ def major_topics(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Replaces ``xml`` by ``topics``, the record's ordered major-topic list
     (empty when it has none)."""
     xml = F.col(xml_col)
-    slow = needs_full_parse(xml)
+    marked = records.withColumn("_full_parse", needs_full_parse(xml))
+    slow = F.col("_full_parse")
     full = pandas_udf(_topics_batch, "array<string>")(F.when(slow, xml))
     fast = F.coalesce(F.expr(f'xpath({xml_col}, "{_XPATH}")'), F.array().cast("array<string>"))
-    return records.withColumn("topics", F.when(slow, full).otherwise(fast)).drop(xml_col)
+    return marked.withColumn("topics", F.when(slow, full).otherwise(fast)).drop(xml_col, "_full_parse")
 
 
 def topic_mentions(topics: DataFrame) -> DataFrame:

@@ -96,12 +96,12 @@ def union_splits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_priors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and share of rows per class."""
-    return metrics.class_priors(src.collapse_one_hot(_rows(spark, base_dir)).select("label"))
+    return metrics.class_priors(src.checked_labels(_rows(spark, base_dir), keep=()))
 
 
 def random_guess_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of guessing validation classes by training priors."""
-    s = split_of(src.labeled_numeric(_rows(spark, base_dir)).select("row_id", "label"))
+    s = split_of(src.checked_labels(_rows(spark, base_dir)))
     return metrics.random_guess_accuracy(_part(s, "train"), _part(s, "validation"))
 
 

@@ -22,13 +22,13 @@ END_TAG = "</MedlineCitation>"
 def read_xml_records(files: DataFrame, start_tag: str = START_TAG, end_tag: str = END_TAG) -> DataFrame:
     """``(path, record_no, xml)``: one row per record, numbered from 1 within
     its file, with the record text unchanged."""
-    chunks = F.split(F.col("content"), f"\\Q{end_tag}\\E", -1)
-    with_chunks = files.select("path", chunks.alias("chunks"))
-    checked = with_chunks.filter(
-        F.when(F.instr(F.element_at(F.col("chunks"), -1), start_tag) == 0, F.lit(True)).otherwise(
+    tail = F.substring_index(F.col("content"), end_tag, -1)
+    checked = files.filter(
+        F.when(F.instr(tail, start_tag) == 0, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("truncated citation record in "), F.col("path")))
         )
     )
+    checked = checked.select("path", F.split(F.col("content"), f"\\Q{end_tag}\\E", -1).alias("chunks"))
     body = F.slice(F.col("chunks"), 1, F.size(F.col("chunks")) - 1)
     records = F.filter(
         F.transform(

@@ -41,6 +41,16 @@ def checked_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def checked_labels(rows: DataFrame, keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """``(keep..., label)`` reading only the class column: label = class - 1,
+    failing the job on a class outside 1..7. For jobs that need no features."""
+    ok = F.col("cover_type").isin([float(c) for c in range(1, NUM_CLASSES + 1)])
+    checked = rows.filter(
+        F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("bad cover class in row "), F.col("row_id").cast("string"))))
+    )
+    return checked.select(*keep, label())
+
+
 def label() -> F.Column:
     return (F.col("cover_type") - 1).alias("label")
 
