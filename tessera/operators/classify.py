@@ -124,6 +124,20 @@ def predict_vote(model: RandomForestClassificationModel, df: DataFrame, num_clas
     return out.withColumn("prediction", majority([F.col(c) for c in cols], num_classes)).drop(*cols)
 
 
+def vote_agreement(model: RandomForestClassificationModel, df: DataFrame, num_classes: int = 7) -> DataFrame:
+    """Adds ``prediction`` (majority vote) and ``agreement``: the share of
+    trees voting for that class, a per-row measure of the forest's certainty."""
+    out, cols = df, []
+    for t, tree in enumerate(model.trees):
+        name = f"_vote{t}"
+        out = tree.copy().setFeaturesCol("features").setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("").transform(out)
+        cols.append(name)
+    votes = [F.col(c) for c in cols]
+    out = out.withColumn("prediction", majority(votes, num_classes))
+    agree = F.size(F.filter(F.array(*votes), lambda v: v == F.col("prediction"))) / F.lit(len(cols))
+    return out.withColumn("agreement", agree).drop(*cols)
+
+
 def tune_trees(
     train: DataFrame,
     validation: DataFrame,

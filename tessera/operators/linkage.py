@@ -69,3 +69,10 @@ def cutoff_precision_recall(scored: DataFrame, cutoffs: Sequence[float] | None =
         F.when(F.col("flagged") > 0, F.col("true_pos") / F.col("flagged")).alias("precision"),
         F.when(F.col("positives") > 0, F.col("true_pos") / F.col("positives")).alias("recall"),
     )
+
+
+def score_histogram(scored: DataFrame, width: float = 0.5) -> DataFrame:
+    """Pairs per (matched, score bin): ``bin_low`` is the bin's lower edge,
+    bins are ``width`` wide and closed below. One grouped aggregation."""
+    low = (F.floor(F.col("score") / F.lit(width)) * F.lit(width)).alias("bin_low")
+    return scored.groupBy("matched", low).agg(F.count(F.lit(1)).alias("pairs"))

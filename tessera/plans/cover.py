@@ -189,6 +189,13 @@ def forest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(pred, f"{run_dir}/test_predictions")
 
 
+def forest_tree_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per test row: the forest's vote and the share of its trees agreeing,
+    to see where the forest is unsure."""
+    ex, model = _forest(spark, base_dir, new_run_dir(spark, "forest_tree_agreement"))
+    return clf.vote_agreement(model, _part(ex, "test")).select("row_id", "label", "prediction", "agreement")
+
+
 def _ranked(grid: DataFrame, with_train: bool) -> DataFrame:
     order = [F.desc("validation_accuracy")]
     if with_train:

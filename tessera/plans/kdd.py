@@ -9,7 +9,6 @@ only used to see how they fall into clusters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import cluster
 from tessera.operators.heavy_hitters import heavy_hitters

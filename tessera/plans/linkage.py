@@ -81,6 +81,12 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.approx_quantiles(_pairs(spark, base_dir), src.SCORE_COLUMNS)
 
 
+def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match-score distribution per match flag in bins of 0.5, for choosing a
+    cutoff before judging it."""
+    return lk.score_histogram(lk.match_scores(_pairs(spark, base_dir)))
+
+
 def linkage_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole linkage study.
 
@@ -188,3 +194,8 @@ CUTOFF_PRECISION_RECALL_SQL = _PAIRS_CTE + (
     "AS recall "
     "FROM scored s CROSS JOIN (SELECT i * 0.5 AS cutoff FROM range(11) t(i)) c GROUP BY c.cutoff"
 )
+
+SCORE_HISTOGRAM_SQL = _PAIRS_CTE + (
+    "SELECT matched, floor(score / 0.5) * 0.5 AS bin_low, CAST(count(*) AS BIGINT) AS pairs "
+    "FROM scored GROUP BY matched, bin_low"
+)

@@ -226,6 +226,27 @@ def mean_auc_als(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model_auc(_fit(split, run_dir), split, negatives)
 
 
+def als_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the held-out part the factor model can score: held-out
+    rows, users and items, and how many of each have factors. The mean AUC
+    of the model is taken over the covered part only."""
+    run_dir = new_run_dir(spark, "als_coverage")
+    split = _written_split(spark, base_dir, run_dir)
+    model = _fit(split, run_dir)
+    test = split.filter(F.col("part") == "test").select("user_id", "item_id")
+    known_u = model.users.select("user_id", F.lit(True).alias("ku"))
+    known_i = model.items.select("item_id", F.lit(True).alias("ki"))
+    flagged = test.join(known_u, "user_id", "left").join(known_i, "item_id", "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.count_if(F.col("ku").isNotNull() & F.col("ki").isNotNull()).alias("scored_rows"),
+        F.count_distinct("user_id").alias("test_users"),
+        F.count_distinct(F.when(F.col("ku").isNotNull(), F.col("user_id"))).alias("known_users"),
+        F.count_distinct("item_id").alias("test_items"),
+        F.count_distinct(F.when(F.col("ki").isNotNull(), F.col("item_id"))).alias("known_items"),
+    )
+
+
 def tune_als(spark: SparkSession, base_dir: str, grid=None) -> DataFrame:
     """Mean AUC for each (rank, regularization, alpha), best first.
 

@@ -109,3 +109,13 @@ def test_first_tree_beats_random_guess(spark, sf001):
     tree = plans.train_tree(spark, sf001).first()
     guess = plans.random_guess_accuracy(spark, sf001).first().accuracy
     assert tree.depth <= 4 and tree.validation_accuracy > guess
+
+
+def test_agreement_is_share_of_trees_voting_the_majority(spark):
+    ex = _categorical_examples(spark)
+    forest = clf.fit_forest(ex, num_trees=5, max_depth=3, max_bins=40, seed=3)
+    rows = clf.vote_agreement(forest, ex).collect()
+    for r in rows[:60]:
+        votes = [t.predict(r.features) for t in forest.trees]
+        assert r.agreement == pytest.approx(votes.count(r.prediction) / len(votes))
+        assert r.agreement >= 1 / 7

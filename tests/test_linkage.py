@@ -127,3 +127,7 @@ def test_report_side_outputs_equal_standalone_reports(spark, odd, scratch):
         written = spark.read.parquet(f"{scratch}/{name}")
         expected = duck(odd, sql)
         assert_same(written.select(*expected.columns), expected)
+
+
+def test_score_histogram_matches_duckdb(spark, sf001):
+    assert_same(plans.score_histogram(spark, sf001), duck(sf001, plans.SCORE_HISTOGRAM_SQL))
