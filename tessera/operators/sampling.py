@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,28 +35,30 @@ def split_parts(
     return df.withColumn(part_col, expr)
 
 
-def ordered_index(df: DataFrame, col: str, idx_col: str = "idx", buckets: int = 64) -> DataFrame:
+def ordered_index(df: DataFrame, col: str, idx_col: str = "idx", buckets: int = 1024) -> DataFrame:
     """Distinct values of ``col`` with a dense 0-based index in ascending order.
 
     A global ``row_number`` would sort every value in one task. Instead,
-    approximate quantiles of ``col`` cut the values into ordered buckets; the
-    distinct values of each bucket are ranked on their own, and each rank is
-    shifted by the number of values in the buckets before it. Only the
-    bucket bounds and sizes (at most ``buckets`` numbers each) reach the
-    driver. The result equals the global ascending rank.
+    approximate quantiles of ``col`` cut the values into up to ``buckets``
+    ordered ranges (a binary search per row); the distinct values of each
+    range are ranked on their own, and each rank is shifted by the number of
+    values in the ranges before it, from a table of at most ``buckets`` rows
+    that is broadcast. The result equals the global ascending rank.
+
+    Ranges are found on the value as a double; that mapping keeps order, so
+    ids beyond 2**53 that share a double only share a range.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()["b"] or []
-    bounds = sorted(set(bounds))
-    bucket = F.lit(len(bounds))
-    for i in reversed(range(len(bounds))):
-        bucket = F.when(F.col(col) <= F.lit(bounds[i]), F.lit(i)).otherwise(bucket)
-    values = df.select(col).distinct().withColumn("bucket", bucket)
-    ranked = values.withColumn("rn", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
-    sizes = dict(ranked.groupBy("bucket").count().collect())
-    offset, running = F.lit(0), 0
-    for b in range(len(bounds) + 1):
-        if b:
-            offset = F.when(F.col("bucket") == F.lit(b), F.lit(running)).otherwise(offset)
-        running += sizes.get(b, 0)
-    return ranked.select(col, (offset + F.col("rn")).cast("long").alias(idx_col))
+    bounds = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10 * buckets).alias("b")).first()["b"] or []
+    splits = [float("-inf")] + sorted(set(bounds) - {float("-inf"), float("inf")}) + [float("inf")]
+    values = df.select(col).distinct().withColumn("_v", F.col(col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="bucket").transform(values).drop("_v")
+    ranked = bucketed.withColumn("rn", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
+    sizes = ranked.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    offsets = sizes.select(
+        "bucket",
+        F.coalesce(
+            F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("offset"),
+    )
+    return ranked.join(F.broadcast(offsets), "bucket").select(col, (F.col("offset") + F.col("rn")).cast("long").alias(idx_col))
