@@ -108,6 +108,17 @@ def majority(votes: Sequence[F.Column], num_classes: int = 7) -> F.Column:
     return (F.array_position(counts, F.array_max(counts)) - 1).cast("double")
 
 
+def _tree_votes(model: RandomForestClassificationModel, df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with one prediction column per tree, and those column names."""
+    out, cols = df, []
+    for t, tree in enumerate(model.trees):
+        name = f"_vote{t}"
+        tree = tree.copy().setFeaturesCol("features").setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
+        out = tree.transform(out)
+        cols.append(name)
+    return out, cols
+
+
 def predict_vote(model: RandomForestClassificationModel, df: DataFrame, num_classes: int = 7) -> DataFrame:
     """Adds ``prediction``: the class predicted by most trees, ties to the
     lowest class. (Spark's own forest prediction averages class
@@ -116,22 +127,14 @@ def predict_vote(model: RandomForestClassificationModel, df: DataFrame, num_clas
     Each tree adds one prediction column; votes are counted with array
     functions in the same projection, so scoring is one pass.
     """
-    out, cols = df, []
-    for t, tree in enumerate(model.trees):
-        name = f"_vote{t}"
-        out = tree.copy().setFeaturesCol("features").setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("").transform(out)
-        cols.append(name)
+    out, cols = _tree_votes(model, df)
     return out.withColumn("prediction", majority([F.col(c) for c in cols], num_classes)).drop(*cols)
 
 
 def vote_agreement(model: RandomForestClassificationModel, df: DataFrame, num_classes: int = 7) -> DataFrame:
     """Adds ``prediction`` (majority vote) and ``agreement``: the share of
     trees voting for that class, a per-row measure of the forest's certainty."""
-    out, cols = df, []
-    for t, tree in enumerate(model.trees):
-        name = f"_vote{t}"
-        out = tree.copy().setFeaturesCol("features").setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("").transform(out)
-        cols.append(name)
+    out, cols = _tree_votes(model, df)
     votes = [F.col(c) for c in cols]
     out = out.withColumn("prediction", majority(votes, num_classes))
     agree = F.size(F.filter(F.array(*votes), lambda v: v == F.col("prediction"))) / F.lit(len(cols))

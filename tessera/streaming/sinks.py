@@ -27,15 +27,21 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_until_caught_up(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "append", name: str | None = None
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    output_mode: str = "append",
+    name: str | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Processes every input available now (in as many micro-batches as the
     source's per-trigger limits give), then stops; raises if a batch fails.
-    Running it again later resumes from the checkpoint."""
+    Running it again later resumes from the checkpoint. ``sink`` replaces the
+    default per-batch folder writer."""
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(sink or batch_writer(table_dir))
         .trigger(availableNow=True)
     )
     if name:

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from tessera.sources import pairs as pair_src
-from tessera.streaming import jobs
+from tessera.streaming import jobs, sinks
 
 
 def _drop(landing, name, rows, columns, mtime):
@@ -61,3 +61,37 @@ def test_popularity_resolves_aliases_per_batch(spark, scratch):
     _drop(landing, "2.parquet", [(2, 2, 7), (2, 2, 7)], cols, 1001)
     out = jobs.item_popularity(spark, landing, aliases, table, ckpt)
     assert sorted(map(tuple, out.collect())) == [(1, 15), (2, 5)]
+
+
+def test_crash_between_write_and_commit_writes_each_line_once(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, d) for d in ("landing", "pairs", "ckpt"))
+    _drop(landing, "1.parquet", [("a.csv", 1, "1,2,1,1,1,1,1,1,1,1,1,TRUE")], COLS, 1000)
+    _drop(landing, "2.parquet", [("a.csv", 2, "3,4,0,0,0,0,0,0,0,0,0,FALSE")], COLS, 1001)
+    write = sinks.batch_writer(table)
+    crashed = []
+
+    def write_then_crash(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after the batch was written")
+
+    lines = spark.readStream.schema(jobs.PAIR_LINES).option("maxFilesPerTrigger", 1).parquet(landing)
+    with pytest.raises(Exception):
+        sinks.run_until_caught_up(pair_src.parse_pairs(lines), table, ckpt, sink=write_then_crash)
+    out = jobs.ingest_match_pairs(spark, landing, table, ckpt, files_per_batch=1)
+    assert sorted((r.path, r.line_no) for r in out.collect()) == [("a.csv", 1), ("a.csv", 2)]
+
+
+def test_citation_stream_takes_late_files(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, d) for d in ("landing", "topics", "ckpt"))
+    cols = ["path", "received_at", "content"]
+    rec = '<MedlineCitation Owner="X"><DescriptorName MajorTopicYN="Y">{}</DescriptorName></MedlineCitation>'
+    # made-up citation files; f2 is named before f3 but arrives after it
+    _drop(landing, "1.parquet", [("f1.xml", pd.Timestamp("2026-01-01"), rec.format("A"))], cols, 1000)
+    _drop(landing, "2.parquet", [("f3.xml", pd.Timestamp("2026-01-02"), rec.format("C"))], cols, 1001)
+    jobs.citation_topics(spark, landing, table, ckpt)
+    _drop(landing, "3.parquet", [("f2.xml", pd.Timestamp("2026-01-09"), rec.format("B") + rec.format("D"))], cols, 1002)
+    out = jobs.citation_topics(spark, landing, table, ckpt)
+    got = sorted((r.path, r.record_no, list(r.topics)) for r in out.collect())
+    assert got == [("f1.xml", 1, ["A"]), ("f2.xml", 1, ["B"]), ("f2.xml", 2, ["D"]), ("f3.xml", 1, ["C"])]
