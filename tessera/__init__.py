@@ -14,4 +14,12 @@ reusable transformations, ``functions`` the column expressions they share,
 incremental versions of the ingest and counting jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (Arrow-batched UDFs) are
+# shipped with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
