@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import accuracy_by
-from tessera.tables import spread
+from tessera.tables import persist_spread
 
 Params = tuple[str, int, int]
 
@@ -63,15 +63,23 @@ def as_array(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
+def _tree(impurity: str, max_depth: int, max_bins: int, seed: int) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(
+        impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=max_depth > 10,
+        checkpointInterval=10, maxMemoryInMB=512,
+    )
+
+
 def fit_tree(train: DataFrame, impurity: str = "gini", max_depth: int = 4, max_bins: int = 100, seed: int = 42):
     """A 7-class (from label metadata) decision tree fitted on ``train``.
 
     Spark rejects ``max_bins`` below the largest category's number of values.
     """
-    return DecisionTreeClassifier(
-        impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=max_depth > 10,
-        checkpointInterval=10, maxMemoryInMB=512,
-    ).fit(spread(train))
+    data = persist_spread(train)
+    try:
+        return _tree(impurity, max_depth, max_bins, seed).fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_forest(
@@ -85,10 +93,14 @@ def fit_forest(
 ) -> RandomForestClassificationModel:
     """A random forest; ``auto`` feature subsets mean the square root of the
     feature count at each split for classification."""
-    return RandomForestClassifier(
-        numTrees=num_trees, impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
-        featureSubsetStrategy=subset, seed=seed, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
-    ).fit(spread(train))
+    data = persist_spread(train)
+    try:
+        return RandomForestClassifier(
+            numTrees=num_trees, impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
+            featureSubsetStrategy=subset, seed=seed, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
+        ).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_tree(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:
@@ -152,14 +164,14 @@ def tune_trees(
     and scores it on the same validation part (and on the train part when
     asked), one scoring pass per candidate. Returns one row per candidate."""
     spark = train.sparkSession
-    train = spread(train).persist()
-    validation = spread(validation).persist()
+    train = persist_spread(train)
+    validation = persist_spread(validation)
     both = train.withColumn("_part", F.lit("train")).unionByName(validation.withColumn("_part", F.lit("validation")))
     scoring = both if with_train_accuracy else validation.withColumn("_part", F.lit("validation"))
     rows = []
     try:
         for impurity, depth, bins in grid:
-            model = fit_tree(train, impurity, depth, bins, seed)
+            model = _tree(impurity, depth, bins, seed).fit(train)
             acc = {r["_part"]: r["accuracy"] for r in accuracy_by(predict_tree(model, scoring), "_part").collect()}
             rows.append((impurity, depth, bins, acc.get("train"), acc.get("validation")))
     finally:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import euclidean
-from tessera.tables import spread
+from tessera.tables import persist_spread
 
 
 def fit_kmeans(
@@ -27,7 +27,7 @@ def fit_kmeans(
     giving fewer clusters; the default row solver handles that. The vectors
     are persisted for the iterations and released after.
     """
-    vec = spread(df.select(array_to_vector(F.col(features)).alias("features"))).persist()
+    vec = persist_spread(df.select(array_to_vector(F.col(features)).alias("features")))
     try:
         return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
     finally:
@@ -81,7 +81,7 @@ def clustering_score(df: DataFrame, k: int, seed: int = 42, features: str = "fea
 def sweep_k(df: DataFrame, ks: Sequence[int] = tuple(range(5, 41, 5)), seed: int = 42) -> DataFrame:
     """``(k, score)`` for each k, all fitted on the same persisted input."""
     spark = df.sparkSession
-    data = spread(df.select("features")).persist()
+    data = persist_spread(df.select("features"))
     try:
         rows = [(int(k), clustering_score(data, k, seed)[0]) for k in ks]
     finally:

@@ -60,16 +60,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` partitions (default: the
-    cluster's default parallelism).
+def persist_spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` persisted and spread over at least ``min_partitions`` partitions
+    (default: the cluster's default parallelism). The caller unpersists it.
 
     Iterative learners read their input many times; an input made of a few
-    large files would otherwise keep most cores idle on every pass. Inputs
-    that already have enough partitions pass through unchanged, without a
-    shuffle.
+    large files would otherwise keep most cores idle on every pass. The cache
+    is filled first (the learner's first pass would do that anyway), so the
+    partition count is read from the cached data without re-running any
+    upstream shuffle; only an under-partitioned input is redistributed.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    cached = df.persist()
+    cached.count()
+    if cached.rdd.getNumPartitions() >= target:
+        return cached
+    spread = cached.repartition(target).persist()
+    spread.count()
+    cached.unpersist()
+    return spread
