@@ -287,7 +287,7 @@ def covtype_categorical_report(spark: SparkSession, base_dir: str, out_dir: str
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
-# Reference statements in DuckDB SQL over the raw tables.
+# The same results as DuckDB statements over the raw tables, for the tests.
 
 _RAW = ", ".join(src.RAW_FEATURES)
 _PART = f"""CASE

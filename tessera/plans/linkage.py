@@ -120,7 +120,7 @@ def linkage_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return write_table(thresholds.select("cutoff", "matched", "pairs").coalesce(1), f"{out_dir}/threshold_counts")
 
 
-# Reference statements in DuckDB SQL over the raw tables.
+# The same results as DuckDB statements over the raw tables, for the tests.
 
 _PAIRS_CTE = """
 WITH body AS (

@@ -270,7 +270,7 @@ def tune_als(spark: SparkSession, base_dir: str, grid=None) -> DataFrame:
     return out.orderBy(F.desc("mean_auc"), "rank", "regularization", "alpha")
 
 
-# Reference statements in DuckDB SQL over the raw tables.
+# The same results as DuckDB statements over the raw tables, for the tests.
 
 _TAB = "chr(9)"
 _ID_TEXT = f"substr(value, 1, strpos(value, {_TAB}) - 1)"

@@ -74,7 +74,7 @@ def test_heavy_hitters_bounds(spark):
         assert true[v] <= est <= true[v] + n / 20
 
 
-def test_approx_label_counts_contract(spark, sf001):
+def test_approx_label_counts_within_bounds(spark, sf001):
     exact = {r.label: r.rows for r in plans.label_counts(spark, sf001).collect()}
     n = sum(exact.values())
     got = {r.label: r.rows for r in plans.approx_label_counts(spark, sf001).collect()}
