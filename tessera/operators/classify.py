@@ -9,6 +9,7 @@ class still yields a 7-class model.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -159,21 +160,30 @@ def tune_trees(
     grid: Sequence[Params],
     seed: int = 42,
     with_train_accuracy: bool = False,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Fits one tree per (impurity, max_depth, max_bins) on the same train part
     and scores it on the same validation part (and on the train part when
-    asked), one scoring pass per candidate. Returns one row per candidate."""
+    asked), one scoring pass per candidate. Returns one row per candidate.
+
+    Both parts are cached once; up to ``parallelism`` candidates are fitted
+    at the same time, since one small fit cannot keep every core busy.
+    """
     spark = train.sparkSession
     train = persist_spread(train)
     validation = persist_spread(validation)
     both = train.withColumn("_part", F.lit("train")).unionByName(validation.withColumn("_part", F.lit("validation")))
     scoring = both if with_train_accuracy else validation.withColumn("_part", F.lit("validation"))
-    rows = []
+
+    def evaluate(params: Params) -> tuple:
+        impurity, depth, bins = params
+        model = _tree(impurity, depth, bins, seed).fit(train)
+        acc = {r["_part"]: r["accuracy"] for r in accuracy_by(predict_tree(model, scoring), "_part").collect()}
+        return impurity, depth, bins, acc.get("train"), acc.get("validation")
+
     try:
-        for impurity, depth, bins in grid:
-            model = _tree(impurity, depth, bins, seed).fit(train)
-            acc = {r["_part"]: r["accuracy"] for r in accuracy_by(predict_tree(model, scoring), "_part").collect()}
-            rows.append((impurity, depth, bins, acc.get("train"), acc.get("validation")))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(evaluate, grid))
     finally:
         train.unpersist()
         validation.unpersist()

@@ -7,9 +7,10 @@ expressions as literals: assigning and measuring a row needs no join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,14 @@ from tessera.functions import euclidean
 from tessera.tables import persist_spread
 
 
+def _kmeans(k: int, seed: int, max_iter: int = 100, tol: float = 1e-7) -> KMeans:
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vec")
+
+
+def _vectors(df: DataFrame, features: str) -> DataFrame:
+    return persist_spread(df.select(array_to_vector(F.col(features)).alias("vec")))
+
+
 def fit_kmeans(
     df: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 100, tol: float = 1e-7, features: str = "features"
 ) -> KMeansModel:
@@ -27,9 +36,9 @@ def fit_kmeans(
     giving fewer clusters; the default row solver handles that. The vectors
     are persisted for the iterations and released after.
     """
-    vec = persist_spread(df.select(array_to_vector(F.col(features)).alias("features")))
+    vec = _vectors(df, features)
     try:
-        return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
+        return _kmeans(k, seed, max_iter, tol).fit(vec)
     finally:
         vec.unpersist()
 
@@ -70,22 +79,54 @@ def centroid_distance(df: DataFrame, cs: Sequence[Sequence[float]], features: st
     return assigned.withColumn("distance", euclidean(F.col(features), center))
 
 
+def _mean_distance(model: KMeansModel, vec: DataFrame) -> float:
+    """Mean Euclidean distance from each row to its nearest centroid.
+
+    The model's own assignment (compiled JVM code) picks the centroid; the
+    distance to it is then computed exactly. Ties between centroids cannot
+    change the distance, so this equals the mean of ``centroid_distance``
+    while computing one distance per row instead of ``k``.
+    """
+    cs = centers(model)
+    pred = model.setPredictionCol("_cluster").transform(vec)
+    rows = pred.select(vector_to_array(F.col("vec")).alias("f"), F.col("_cluster").cast("int").alias("c"))
+    center = F.element_at(_centers_literal(cs), F.col("c") + 1)
+    return float(rows.agg(F.avg(euclidean(F.col("f"), center))).first()[0])
+
+
 def clustering_score(df: DataFrame, k: int, seed: int = 42, features: str = "features") -> tuple[float, KMeansModel]:
     """Fits k-means and returns the mean distance of rows to their nearest
     centroid (not squared, not a sum, not silhouette), with the model."""
-    model = fit_kmeans(df, k, seed, features=features)
-    score = centroid_distance(df.select(features), centers(model), features).agg(F.avg("distance")).first()[0]
-    return float(score), model
+    vec = _vectors(df, features)
+    try:
+        model = _kmeans(k, seed).fit(vec)
+        return _mean_distance(model, vec), model
+    finally:
+        vec.unpersist()
+
 
+def sweep_k(
+    df: DataFrame, ks: Sequence[int] = tuple(range(5, 41, 5)), seed: int = 42, parallelism: int = 4
+) -> DataFrame:
+    """``(k, score)`` for each k, as ``clustering_score`` gives it.
 
-def sweep_k(df: DataFrame, ks: Sequence[int] = tuple(range(5, 41, 5)), seed: int = 42) -> DataFrame:
-    """``(k, score)`` for each k, all fitted on the same persisted input."""
+    The vectors are cached once for all fits, and up to ``parallelism`` fits
+    run at the same time: a single small fit cannot keep every core busy
+    through its many short passes. Each fit is seeded, so the result does not
+    depend on the order in which fits finish.
+    """
     spark = df.sparkSession
-    data = persist_spread(df.select("features"))
+    vec = _vectors(df, "features")
+
+    def score(k: int) -> tuple[int, float]:
+        model = _kmeans(int(k), seed).fit(vec)
+        return int(k), _mean_distance(model, vec)
+
     try:
-        rows = [(int(k), clustering_score(data, k, seed)[0]) for k in ks]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(score, ks))
     finally:
-        data.unpersist()
+        vec.unpersist()
     return spark.createDataFrame(rows, "k int, score double")
 
 

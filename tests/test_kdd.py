@@ -91,3 +91,12 @@ def test_sweep_and_report(spark, sf0001):
     assert {r.cluster for r in rows} <= {0, 1}
     total = spark.read.parquet(f"{sf0001}/net_connections.parquet").count()
     assert sum(r.rows for r in rows) == total
+
+
+def test_clustering_score_equals_mean_centroid_distance(spark, sf0001):
+    data = plans.read_labeled_mixed(spark, sf0001)
+    score, model = cluster.clustering_score(data, 4, seed=5)
+    exact = cluster.centroid_distance(data, cluster.centers(model)).agg({"distance": "avg"}).first()[0]
+    assert score == pytest.approx(exact, rel=1e-9)
+    sweep = {r.k: r.score for r in cluster.sweep_k(data, (4, 6), seed=5, parallelism=2).collect()}
+    assert sweep[4] == pytest.approx(score, rel=1e-9)
