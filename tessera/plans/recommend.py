@@ -11,6 +11,8 @@ The ``*_SQL`` constants state results in DuckDB SQL over the raw tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,23 +249,30 @@ def als_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def tune_als(spark: SparkSession, base_dir: str, grid=None) -> DataFrame:
+def tune_als(spark: SparkSession, base_dir: str, grid=None, parallelism: int = 2) -> DataFrame:
     """Mean AUC for each (rank, regularization, alpha), best first.
 
-    Every candidate is fitted on the same written train part and scored on
-    the same test part and the same negatives.
+    The split, the negatives and the prepared ratings (sums and id maps) are
+    written once and shared by every candidate; up to ``parallelism``
+    candidates are fitted and scored at the same time.
     """
     run_dir = new_run_dir(spark, "tune_als")
     split = _written_split(spark, base_dir, run_dir)
     negatives = _negatives(split, run_dir)
-    results = []
-    for n, (rank, reg, alpha) in enumerate(grid or ALS_GRID):
-        cand_dir = f"{run_dir}/candidate_{n}"
-        model = _fit(split, cand_dir, {"rank": rank, "reg_param": reg, "alpha": alpha})
+    prepared = rec.prepare_ratings(split.filter(F.col("part") == "train"), f"{run_dir}/als_input")
+    candidates = list(enumerate(grid or ALS_GRID))
+
+    def evaluate(candidate) -> DataFrame:
+        n, (rank, reg, alpha) = candidate
+        model = rec.fit_prepared(prepared, rank=rank, max_iter=ALS_PARAMS["max_iter"], reg_param=reg, alpha=alpha, seed=SEED)
+        model.save(f"{run_dir}/candidate_{n}")
         auc = _model_auc(model, split, negatives).select(
             F.lit(rank).alias("rank"), F.lit(float(reg)).alias("regularization"), F.lit(float(alpha)).alias("alpha"), "mean_auc"
         )
-        results.append(write_table(auc, f"{run_dir}/auc_{n}"))
+        return write_table(auc, f"{run_dir}/auc_{n}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, candidates))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -91,3 +91,13 @@ def test_model_beats_popularity_on_taste_groups(spark, taste_groups):
     ).first()
     assert als_auc.mean_auc > pop_auc.mean_auc
     assert als_auc.mean_auc > 0.7
+
+
+def test_grid_row_equals_mean_auc_of_same_model(spark, sf0001):
+    from tessera.plans import recommend as plans
+
+    grid = plans.tune_als(spark, sf0001, grid=[(50, 1.0, 40.0), (10, 1.0, 1.0)]).collect()
+    assert len(grid) == 2 and grid[0].mean_auc >= grid[1].mean_auc
+    row = next(r for r in grid if r.rank == 50)
+    single = plans.mean_auc_als(spark, sf0001).first()
+    assert row.mean_auc == pytest.approx(single.mean_auc, abs=1e-6)
