@@ -39,12 +39,13 @@ def _names(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.parse_item_names(read_table(spark, base_dir, "item_name_lines"))
 
 
-def _aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+def parsed_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alias table parsed from ``alias_lines`` (one target per alias)."""
     return src.parse_aliases(read_table(spark, base_dir, "alias_lines"))
 
 
 def _canonical(spark: SparkSession, base_dir: str) -> DataFrame:
-    return src.canonical_interactions(_plays(spark, base_dir), _aliases(spark, base_dir))
+    return src.canonical_interactions(_plays(spark, base_dir), parsed_aliases(spark, base_dir))
 
 
 def split_interactions_of(canonical: DataFrame, seed: int = SEED) -> DataFrame:
@@ -61,7 +62,7 @@ def ingest_item_names(spark: SparkSession, base_dir: str, out_dir: str | None =
 def ingest_aliases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse and write the alias table (one target per alias)."""
     out_dir = out_dir or new_run_dir(spark, "ingest_aliases")
-    return write_table(_aliases(spark, base_dir), f"{out_dir}/aliases")
+    return write_table(parsed_aliases(spark, base_dir), f"{out_dir}/aliases")
 
 
 def ingest_interactions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,7 +206,7 @@ def recommend_for_users(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     run_dir = out_dir or new_run_dir(spark, "recommend_for_users")
     write_table(_names(spark, base_dir), f"{run_dir}/item_names")
-    aliases = write_table(_aliases(spark, base_dir), f"{run_dir}/aliases")
+    aliases = write_table(parsed_aliases(spark, base_dir), f"{run_dir}/aliases")
     canonical = write_table(src.canonical_interactions(_plays(spark, base_dir), aliases), f"{run_dir}/interactions")
     split = write_table(split_interactions_of(canonical), f"{run_dir}/split")
     model = _fit(split, run_dir)
