@@ -89,3 +89,9 @@ def test_empty_file_has_no_lines(spark, scratch):
     _write(os.path.join(scratch, "e", "two.txt"), "a\r\nb")
     got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in files.read_lines(spark, os.path.join(scratch, "e")).collect())
     assert got == [("two.txt", 1, "a"), ("two.txt", 2, "b")]
+
+
+def test_lines_without_numbers_use_the_splittable_reader(spark, scratch):
+    _write(os.path.join(scratch, "s", "a.txt"), "x\ny\n")
+    rows = files.read_lines(spark, os.path.join(scratch, "s"), line_numbers=False).collect()
+    assert sorted(r.value for r in rows) == ["x", "y"] and all(r.line_no is None for r in rows)

@@ -101,3 +101,11 @@ def test_grid_row_equals_mean_auc_of_same_model(spark, sf0001):
     row = next(r for r in grid if r.rank == 50)
     single = plans.mean_auc_als(spark, sf0001).first()
     assert row.mean_auc == pytest.approx(single.mean_auc, abs=1e-6)
+
+
+def test_saved_model_loads_with_the_same_factors(spark, model, scratch):
+    model.save(f"{scratch}/m")
+    again = rec.FactorModel.load(spark, f"{scratch}/m")
+    a = {(r.kind, r.id): r.features for r in model.factors().collect()}
+    b = {(r.kind, r.id): r.features for r in again.factors().collect()}
+    assert a == b
