@@ -65,12 +65,14 @@ def test_edge_cases(spark):
 
 
 def test_truncated_record_fails(spark):
+    # a truncated file made up for the test
     content = '<MedlineCitationSet><MedlineCitation Owner="X"><PMID>1</PMID></MedlineCitation><MedlineCitation Owner="Y">'
     with pytest.raises(Exception):
         read_xml_records(_files(spark, content)).collect()
 
 
 def test_malformed_record_fails(spark):
+    # a malformed record made up for the test
     content = '<MedlineCitation Owner="X"><DescriptorName MajorTopicYN="Y">a</Descriptor></MedlineCitation>'
     with pytest.raises(Exception):
         ops.major_topics(read_xml_records(_files(spark, content))).collect()

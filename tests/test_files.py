@@ -49,6 +49,7 @@ def test_name_and_alias_files_round_trip(spark, sf0001, scratch):
 def test_interaction_files(spark, scratch):
     _write(os.path.join(scratch, "ok", "a.txt"), "1 2 3\n4 5 6\n")
     assert _rows(files.read_interaction_files(spark, os.path.join(scratch, "ok"))) == [(1, 2, 3), (4, 5, 6)]
+    # malformed play lines made up for the test
     for bad in ["1 2\n", "1 2 x\n", "1  2 3\n", "1 2 3 4\n"]:
         _write(os.path.join(scratch, "bad", "a.txt"), bad)
         with pytest.raises(Exception):

@@ -50,6 +50,7 @@ def test_missing_markers_become_null(spark):
     assert (r.s0, r.s1, r.s2, r.s3) == (None, None, None, 0.5)
 
 
+# malformed pair lines made up for the test
 @pytest.mark.parametrize(
     "bad",
     [

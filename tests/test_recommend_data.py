@@ -52,6 +52,7 @@ def test_alias_rules_and_one_hop(spark):
     assert out == [1, 1, 2]
 
 
+# malformed alias lines made up for the test
 @pytest.mark.parametrize("bad", ["x\t5", "5", "5\t", "5\ty"])
 def test_bad_alias_line_fails(spark, bad):
     with pytest.raises(Exception):
