@@ -35,6 +35,7 @@ def test_pairs_stream_resumes_without_loss_or_duplicates(spark, scratch):
 
 
 def test_pairs_stream_stops_on_malformed_line(spark, scratch):
+    # an 11-field line made up for the test
     landing, table, ckpt = (os.path.join(scratch, d) for d in ("landing", "pairs", "ckpt"))
     _drop(landing, "1.parquet", [("a.csv", 1, "1,2,1,1,1,1,1,1,1,1,1")], COLS, 1000)
     with pytest.raises(Exception):
