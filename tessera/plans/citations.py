@@ -24,8 +24,9 @@ def extract_major_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def citation_topics_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut records, extract topics and write the topic table, replacing any
-    earlier run's rows in ``out_dir``."""
+    """Cut records, extract topics and write the topic table to
+    ``out_dir/topics``, replacing an earlier run's table there (a fresh run
+    folder when ``out_dir`` is not given)."""
     out_dir = out_dir or new_run_dir(spark, "citation_topics_job")
     return write_table(ops.major_topics(_records(spark, base_dir)), f"{out_dir}/topics", mode="overwrite")
 
