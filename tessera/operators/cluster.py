@@ -130,6 +130,26 @@ def sweep_k(
     return spark.createDataFrame(rows, "k int, score double")
 
 
+def cluster_sizes_by_k(
+    df: DataFrame, ks: Sequence[int] = tuple(range(5, 41, 5)), seed: int = 42, parallelism: int = 4
+) -> DataFrame:
+    """``(k, cluster, rows)``: how many rows each cluster holds for each k,
+    with the same fits as ``sweep_k`` (one cache, a few fits at a time)."""
+    vec = _vectors(df, "features")
+
+    def sizes(k: int) -> DataFrame:
+        model = _kmeans(int(k), seed).fit(vec).setPredictionCol("cluster")
+        counts = model.transform(vec).groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
+        return counts.select(F.lit(int(k)).alias("k"), F.col("cluster").cast("int").alias("cluster"), "rows").collect()
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = [tuple(r) for part in pool.map(sizes, ks) for r in part]
+    finally:
+        vec.unpersist()
+    return df.sparkSession.createDataFrame(rows, "k int, cluster int, rows bigint").orderBy("k", "cluster")
+
+
 def cluster_label_counts(assigned: DataFrame) -> DataFrame:
     """Rows per (cluster, label), ordered by cluster then label."""
     return assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("rows")).orderBy("cluster", "label")

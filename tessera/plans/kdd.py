@@ -79,6 +79,14 @@ def sweep_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster.sweep_k(data, SWEEP, SEED)
 
 
+def cluster_sizes_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per cluster for k = 5, 10, ..., 40, to see whether more clusters
+    only split the dominant traffic."""
+    run_dir = new_run_dir(spark, "cluster_sizes_by_k")
+    data = write_table(_records(spark, base_dir), f"{run_dir}/records")
+    return cluster.cluster_sizes_by_k(data, SWEEP, SEED)
+
+
 def cluster_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per (2-means cluster, label)."""
     data, cs = _fitted(spark, base_dir, 2, new_run_dir(spark, "cluster_label_counts"))

@@ -100,3 +100,13 @@ def test_clustering_score_equals_mean_centroid_distance(spark, sf0001):
     assert score == pytest.approx(exact, rel=1e-9)
     sweep = {r.k: r.score for r in cluster.sweep_k(data, (4, 6), seed=5, parallelism=2).collect()}
     assert sweep[4] == pytest.approx(score, rel=1e-9)
+
+
+def test_cluster_sizes_cover_every_row_for_each_k(spark, sf0001):
+    data = plans.read_labeled_mixed(spark, sf0001)
+    n = data.count()
+    rows = cluster.cluster_sizes_by_k(data, (3, 5), seed=5, parallelism=2).collect()
+    for k in (3, 5):
+        sizes = [r for r in rows if r.k == k]
+        assert sum(r.rows for r in sizes) == n
+        assert 1 <= len(sizes) <= k and all(0 <= r.cluster < k for r in sizes)
