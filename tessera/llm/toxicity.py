@@ -29,7 +29,7 @@ from tessera.tables import new_run_dir, read_table, write_table
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
 SYMBOLS = 64  # 0: no letter; 1-26: a-z; 27-59: other Latin letters; 60-63: letters of other scripts
-STEMS = (4, 5, 6)  # letters of a stem
+STEMS = (4, 5, 6, 7, 8, 10)  # letters of a stem
 
 #: Labelled rows of each class from which a classifier is fitted, at most.
 SAMPLE_ROWS = 10_000
@@ -170,6 +170,14 @@ def stems(texts: list[bytes], model: LetterModel) -> list[np.ndarray]:
     return out
 
 
+def _look(own: np.ndarray) -> int:
+    """A number that near copies mostly share: three stems of least hash."""
+    if not len(own):
+        return -1
+    least = [int((own.astype(np.uint64) * np.uint64(m)).min()) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+    return hash(tuple(least))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     letters: LetterModel
@@ -184,13 +192,14 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.prior + np.sort(hit)[-3:].sum())))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, doubt: float = 1.5, least: float = 1.5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, impure: float = 0.06, least: float = 1.5) -> ToxicityModel:
     """Fits the classifier from rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``sample_rows`` rows of each class are used, chosen by a hash of
     the id, and only one of documents that look like copies. A stem's weight is
-    its log odds ratio between the classes less ``doubt`` standard errors;
-    weights under ``least`` don't count.
+    its log odds ratio between the classes less its standard error. Stems don't
+    count if more than a share ``impure`` of their documents is clean, if they
+    are too rare to be no chance, or with a weight under ``least``.
     """
     run_dir = new_run_dir(docs.sparkSession, "toxicity")
     letters = letter_model(docs)
@@ -203,8 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, doub
         for batch in batches:
             for rows, texts in slices(batch):
                 own = stems(texts, shared.value)
-                # Near copies mostly share the stem of least hash.
-                look = [int((o * 0x9E3779B97F4A7C1 % 0x1FFFFFFFFFFFFFF).min()) if len(o) else -1 for o in own]
+                look = [_look(o) for o in own]
                 yield pa.record_batch([rows.column("toxic"), pa.array(look), pa.array([o.tolist() for o in own], pa.list_(pa.int64()))], names=["toxic", "look", "stems"])
 
     # The sample is bounded by ``sample_rows``, so broadcasting it is safe.
@@ -213,9 +221,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, doub
     totals = {r.toxic: r["count"] for r in read.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     counted = read.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-    ratio = F.log((F.col("a") + 0.5) / (bad - F.col("a") + 0.5)) - F.log((F.col("b") + 0.5) / (good - F.col("b") + 0.5))
-    error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5) + 1 / (bad - F.col("a") + 0.5) + 1 / (good - F.col("b") + 0.5))
-    telling = counted.where("a > 1").select("stem", (ratio - doubt * error).alias("weight")).where(F.col("weight") >= least).orderBy("stem").toPandas()
+    a, b = F.col("a"), F.col("b")
+    ratio = F.log((a + 0.5) / (bad - a + 0.5)) - F.log((b + 0.5) / (good - b + 0.5))
+    # Fewer than one document would have a stem of so many toxic ones by chance.
+    enough = max(2, math.ceil(math.log(bad + good + 1) / math.log((bad + good + 2) / (bad + 1))))
+    weighed = counted.where((a >= enough) & (b <= impure * a)).select("stem", (ratio - F.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))).alias("weight"))
+    telling = weighed.where(F.col("weight") >= least).orderBy("stem").toPandas()
     return ToxicityModel(letters, math.log((bad + 1) / (good + 9)), telling["stem"].to_numpy(dtype=np.int64), telling["weight"].to_numpy(dtype=np.float64))
 
 
