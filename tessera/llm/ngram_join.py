@@ -6,9 +6,9 @@ shingles are in that union bounds its overlap with every member, so only groups
 whose bound reaches the threshold are opened and compared member by member.
 
 1. Equal sets are one *set* from here on, so copies cost nothing further.
-2. Two sets over the threshold must share one of their rarest shingles. Rarity
-   comes from a fixed number of counters over all shingles of all documents.
-   Only sets that share one go on; for most corpora these are few.
+2. Two sets over the threshold must share several of their rarest shingles.
+   Rarity comes from a fixed number of counters over all shingles of all
+   documents. Only sets that share enough go on; for most corpora these are few.
 3. Those sets are grouped by a shared rare shingle and by size, into groups of
    limited total size, however many documents look alike.
 4. Each task compares one group with itself or with the sets of one other group
@@ -34,6 +34,9 @@ from tessera.tables import new_run_dir, read_table, write_table
 #: Counters of shingle frequency: what is broadcast, whatever the corpus.
 COUNTERS = 1 << 18
 
+#: Per cent of a set's shingles that it must share beyond the first.
+MORE = 5
+
 #: Shingles of all members of a group, but for one larger member.
 GROUP_SHINGLES = 400_000
 
@@ -69,10 +72,10 @@ def _named_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``shingle``, ``set`` and ``n``: the rarest shingles of every set.
+    """``shingle`` and ``set``: the rarest shingles of every set.
 
-    Of n shingles, a similar set shares at least ``percent`` per cent, so it
-    shares one of any n - ceil(n * percent / 100) + 1 that both rank first.
+    Of n shingles, a similar set shares at least ``percent`` per cent, so of the
+    n - ceil(n * percent / 100) + m that rank first in both, it shares m.
     """
     counters = docs.sparkSession.sparkContext.broadcast(_counters(docs, words))
 
@@ -80,7 +83,7 @@ def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         seen: set[int] = set()  # copies within a task count once
         for batch in batches:
             for _, texts in slices(batch):
-                names, sizes, kept = [], [], []
+                names, kept = [], []
                 for s in shingle_sets(texts, words):
                     name = set_name(s)
                     if not len(s) or name in seen:
@@ -88,14 +91,13 @@ def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if len(seen) < 1_000_000:
                         seen.add(name)
                     order = np.lexsort((s, counters.value[(s % np.uint64(COUNTERS)).astype(np.int64)]))
-                    first = s[order[: len(s) - -(-percent * len(s) // 100) + 1]]
+                    first = s[order[: len(s) - -(-percent * len(s) // 100) + 1 + MORE * len(s) // 100]]
                     kept.append(first.view(np.int64))
                     names.append(np.full(len(first), name))
-                    sizes.append(np.full(len(first), len(s)))
                 if kept:
-                    yield pa.record_batch([pa.array(np.concatenate(v)) for v in (kept, names, sizes)], names=["shingle", "set", "n"])
+                    yield pa.record_batch([pa.array(np.concatenate(v)) for v in (kept, names)], names=["shingle", "set"])
 
-    return docs.select("text").mapInArrow(run, "shingle long, set long, n long")
+    return docs.select("text").mapInArrow(run, "shingle long, set long")
 
 
 def _overlaps(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -165,12 +167,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     named = write_table(_named_sets(docs, words), f"{run}/named")
 
     # Both uses of the rare shingles share one shuffle by shingle.
-    rare = write_table(_rare_shingles(docs, words, percent), f"{run}/rare").repartition("shingle")
+    rare = _rare_shingles(docs, words, percent).repartition("shingle")
     shared = rare.groupBy("shingle").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead < last").drop("last")
     rows = write_table(rare.join(shared, "shingle").distinct(), f"{run}/shared")
 
+    sizes = named.where("n_shingles > 0").groupBy("set").agg(F.max("n_shingles").alias("n"))
+    # The smallest set that may be similar has this many shingles to share.
+    enough = 1 + F.floor(F.ceil(F.col("n") * percent / 100) * MORE / 100)
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) * 2)
-    seeded = rows.groupBy("set", "n").agg(F.min("lead").alias("seed")).withColumn("band", band)
+    seeded = rows.groupBy("set").agg(F.min("lead").alias("seed"), F.count("*").alias("common")).join(sizes, "set").where(F.col("common") >= enough)
+    seeded = write_table(seeded.select("set", "n", "seed", band.alias("band")), f"{run}/seeded")
     room = seeded.groupBy("seed", "band").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
     grouped = seeded.join(room, ["seed", "band"]).withColumn("group", F.xxhash64("seed", "band", F.pmod(F.xxhash64("set"), F.col("parts"))))
     grouped = write_table(grouped.select("set", "n", "group"), f"{run}/groups")
