@@ -174,9 +174,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sizes = named.where("n_shingles > 0").groupBy("set").agg(F.max("n_shingles").alias("n"))
     # The smallest set that may be similar has this many shingles to share.
     enough = 1 + F.floor(F.ceil(F.col("n") * percent / 100) * MORE / 100)
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) * 2)
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     seeded = rows.groupBy("set").agg(F.min("lead").alias("seed"), F.count("*").alias("common")).join(sizes, "set").where(F.col("common") >= enough)
-    seeded = write_table(seeded.select("set", "n", "seed", band.alias("band")), f"{run}/seeded")
+    # Sets hand their seed on once more, so that a family rarely has two.
+    known = rows.select("shingle", "set").join(seeded.select("set", "n", "seed"), "set")
+    handed = known.join(known.groupBy("shingle").agg(F.min("seed").alias("least")), "shingle")
+    seeded = handed.groupBy("set", "n").agg(F.min("least").alias("seed")).withColumn("band", band)
+    seeded = write_table(seeded, f"{run}/seeded")
     room = seeded.groupBy("seed", "band").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
     grouped = seeded.join(room, ["seed", "band"]).withColumn("group", F.xxhash64("seed", "band", F.pmod(F.xxhash64("set"), F.col("parts"))))
     grouped = write_table(grouped.select("set", "n", "group"), f"{run}/groups")
