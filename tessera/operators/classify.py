@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.metrics import accuracy_by
-from tessera.tables import persist_spread
+from tessera.tables import persist_ordered
 
 Params = tuple[str, int, int]
 
@@ -76,7 +76,7 @@ def fit_tree(train: DataFrame, impurity: str = "gini", max_depth: int = 4, max_b
 
     Spark rejects ``max_bins`` below the largest category's number of values.
     """
-    data = persist_spread(train)
+    data = persist_ordered(train)
     try:
         return _tree(impurity, max_depth, max_bins, seed).fit(data)
     finally:
@@ -94,7 +94,7 @@ def fit_forest(
 ) -> RandomForestClassificationModel:
     """A random forest; ``auto`` feature subsets mean the square root of the
     feature count at each split for classification."""
-    data = persist_spread(train)
+    data = persist_ordered(train)
     try:
         return RandomForestClassifier(
             numTrees=num_trees, impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
@@ -170,8 +170,8 @@ def tune_trees(
     at the same time, since one small fit cannot keep every core busy.
     """
     spark = train.sparkSession
-    train = persist_spread(train)
-    validation = persist_spread(validation)
+    train = persist_ordered(train)
+    validation = persist_ordered(validation)
     both = train.withColumn("_part", F.lit("train")).unionByName(validation.withColumn("_part", F.lit("validation")))
     scoring = both if with_train_accuracy else validation.withColumn("_part", F.lit("validation"))
 

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import euclidean
-from tessera.tables import persist_spread
+from tessera.tables import persist_ordered
 
 
 def _kmeans(k: int, seed: int, max_iter: int = 100, tol: float = 1e-7) -> KMeans:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vec")
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vec", weightCol="rows")
 
 
 def _vectors(df: DataFrame, features: str) -> DataFrame:
-    return persist_spread(df.select(array_to_vector(F.col(features)).alias("vec")))
+    """Distinct vectors with their number of rows: repeated rows weigh, but cost nothing more."""
+    distinct = df.groupBy(F.col(features).alias("f")).agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    return persist_ordered(distinct.select(array_to_vector("f").alias("vec"), "rows"))
 
 
 def fit_kmeans(
@@ -89,9 +91,10 @@ def _mean_distance(model: KMeansModel, vec: DataFrame) -> float:
     """
     cs = centers(model)
     pred = model.setPredictionCol("_cluster").transform(vec)
-    rows = pred.select(vector_to_array(F.col("vec")).alias("f"), F.col("_cluster").cast("int").alias("c"))
+    rows = pred.select(vector_to_array(F.col("vec")).alias("f"), F.col("_cluster").cast("int").alias("c"), "rows")
     center = F.element_at(_centers_literal(cs), F.col("c") + 1)
-    return float(rows.agg(F.avg(euclidean(F.col("f"), center))).first()[0])
+    total = F.sum(euclidean(F.col("f"), center) * F.col("rows")) / F.sum("rows")
+    return float(rows.agg(total).first()[0])
 
 
 def clustering_score(df: DataFrame, k: int, seed: int = 42, features: str = "features") -> tuple[float, KMeansModel]:
@@ -139,7 +142,7 @@ def cluster_sizes_by_k(
 
     def sizes(k: int) -> DataFrame:
         model = _kmeans(int(k), seed).fit(vec).setPredictionCol("cluster")
-        counts = model.transform(vec).groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
+        counts = model.transform(vec).groupBy("cluster").agg(F.sum("rows").cast("bigint").alias("rows"))
         return counts.select(F.lit(int(k)).alias("k"), F.col("cluster").cast("int").alias("cluster"), "rows").collect()
 
     try:

@@ -38,13 +38,13 @@ def take_users(plays: DataFrame, n: int = 100) -> DataFrame:
     return plays.select("user_id").distinct().orderBy("user_id").limit(n)
 
 
-def approx_item_listeners(interactions: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct listeners per canonical item (HyperLogLog++).
+def approx_item_listeners(interactions: DataFrame, precision: int = 12) -> DataFrame:
+    """Approximate distinct listeners per canonical item (HyperLogLog sketch).
 
-    Memory per item is fixed by ``rsd`` (about 3 KB at 2%), however many rows
-    or listeners the item has; small counts are exact or nearly so.
+    A sketch has at most 2**``precision`` small counters, and only a few bytes
+    for an item with few listeners, whose count is exact or nearly so.
     """
-    return interactions.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).alias("listeners"))
+    return interactions.groupBy("item_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).alias("listeners"))
 
 
 def first_name_per_item(names: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def first_name_per_item(names: DataFrame) -> DataFrame:
 def top_items(popularity: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` items with most plays (ties to the smaller id), ranked 1..k,
     with the name of the item's first name line (NULL when it has none)."""
-    top = popularity.orderBy(F.desc("total_plays"), F.asc("item_id")).limit(k)
+    best = popularity.orderBy(F.desc("total_plays"), F.asc("item_id")).limit(k)
+    top = popularity.sparkSession.createDataFrame(best.collect(), best.schema)  # k rows, used twice
     named = top.join(first_name_per_item(names).join(top.select("item_id"), "item_id", "left_semi"), "item_id", "left")
     ranked = named.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("total_plays"), F.asc("item_id"))).cast("int")

@@ -7,6 +7,8 @@ covers; the wide one-row result is reshaped into one row per column with
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -150,3 +152,14 @@ def contrast_from_moments(moments: DataFrame, flag: str) -> DataFrame:
         F.sum("missing").cast("bigint").alias("missing"),
         (F.max(F.when(F.col(flag), F.col("mean"))) - F.max(F.when(~F.col(flag), F.col("mean")))).alias("mean_diff"),
     )
+
+
+def frequent_values(df: DataFrame, col: str, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values of ``col`` with at least ``min_share`` of the rows, and estimated ``rows``.
+
+    One sketch of at most ``tracked`` counters per task, whatever the number of
+    distinct values. No estimate is under the true count.
+    """
+    most = math.ceil(1 / min_share)
+    found = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {most}, {max(tracked, most)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= min_share * F.col("n")).select(F.col("t.item").alias(col), F.col("t.count").alias("rows"))

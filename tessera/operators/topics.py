@@ -8,7 +8,7 @@ CDATA included, entities decoded, whitespace and case kept.
 Most records hold only plain-text headings; Spark's ``xpath`` reads those
 inside the JVM. ``xpath`` returns one item per text node, so a heading with
 inline markup, a CDATA section or no text at all would be split or lost;
-those few records, recognised by cheap string tests, go through an
+those few records, recognised by one XPath test, go through an
 Arrow-batched ElementTree function instead. Both paths fail on malformed XML.
 """
 
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 ELEMENT = "DescriptorName"
-_MAJOR_START = r'<DescriptorName(\s[^>]*)?\sMajorTopicYN\s*=\s*("Y"|' + r"'Y')[^>]*>"
-_MAJOR_PLAIN = _MAJOR_START + r"[^<]+</DescriptorName\s*>"
+_NOT_PLAIN = f"boolean(//{ELEMENT}[@MajorTopicYN='Y'][* or count(node()) != 1])"
 _XPATH = f"//{ELEMENT}[@MajorTopicYN='Y']/text()"
 
 
@@ -40,9 +39,7 @@ def _topics_batch(xml: pd.Series) -> pd.Series:
 
 def needs_full_parse(xml: F.Column) -> F.Column:
     """True when a major heading is not plain text (markup, CDATA, empty)."""
-    return (F.regexp_count(xml, F.lit(_MAJOR_START)) != F.regexp_count(xml, F.lit(_MAJOR_PLAIN))) | (
-        F.instr(xml, "<![CDATA[") > 0
-    )
+    return F.xpath_boolean(xml, F.lit(_NOT_PLAIN)) | (F.instr(xml, "<![CDATA[") > 0)
 
 
 def major_topics(records: DataFrame, xml_col: str = "xml") -> DataFrame:
@@ -73,6 +70,12 @@ def major_topic_counts(topics: DataFrame) -> DataFrame:
     )
 
 
+def topic_trend(topics: DataFrame) -> DataFrame:
+    """``records`` per distinct topic and ``year`` of its record."""
+    each = topics.select("year", F.explode(F.array_distinct("topics")).alias("topic"))
+    return each.groupBy("topic", "year").agg(F.count(F.lit(1)).alias("records"))
+
+
 def approx_distinct_topics(topics: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct topic texts (HyperLogLog++, fixed memory)."""
     return topic_mentions(topics).agg(F.approx_count_distinct("topic", rsd).alias("topics"))

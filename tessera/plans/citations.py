@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import topics as ops
 from tessera.sources.citations import read_xml_records as cut_records
@@ -41,6 +42,13 @@ def approx_distinct_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.approx_distinct_topics(ops.major_topics(_records(spark, base_dir)))
 
 
+def topic_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per major topic and creation year, to see which topics grow."""
+    records = _records(spark, base_dir)
+    year = F.trim(F.xpath_string("xml", F.lit("/*/DateCreated/Year"))).try_cast("int")
+    return ops.topic_trend(ops.major_topics(records.withColumn("year", year)))
+
+
 READ_XML_RECORDS_SQL = """
 WITH f AS (SELECT path, string_split(content, '</MedlineCitation>') AS chunks FROM citation_files),
 b AS (SELECT path, chunks[1:len(chunks) - 1] AS body FROM f),

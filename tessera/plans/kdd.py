@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cluster
-from tessera.operators.heavy_hitters import heavy_hitters
-from tessera.operators.profiling import value_counts
+from tessera.operators.profiling import frequent_values, value_counts
 from tessera.sources import connections as src
 from tessera.tables import new_run_dir, read_table, write_table
 
@@ -36,11 +35,11 @@ def label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels holding at least 1% of records, with bounded-memory count estimates."""
-    return heavy_hitters(read_table(spark, base_dir, "net_connections"), "label", k=199, min_share=0.01)
+    return frequent_values(read_table(spark, base_dir, "net_connections"), "label", min_share=0.01)
 
 
 def _fitted(spark: SparkSession, base_dir: str, k: int, run_dir: str):
-    data = write_table(_records(spark, base_dir), f"{run_dir}/records")
+    data = _records(spark, base_dir)
     model = cluster.fit_kmeans(data, k, SEED)
     model.write().overwrite().save(f"{run_dir}/kmeans_{k}")
     return data, cluster.centers(model)
@@ -74,17 +73,13 @@ def clustering_score(spark: SparkSession, base_dir: str, k: int = 2) -> DataFram
 
 def sweep_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clustering score for k = 5, 10, ..., 40."""
-    run_dir = new_run_dir(spark, "sweep_k")
-    data = write_table(_records(spark, base_dir), f"{run_dir}/records")
-    return cluster.sweep_k(data, SWEEP, SEED)
+    return cluster.sweep_k(_records(spark, base_dir), SWEEP, SEED)
 
 
 def cluster_sizes_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per cluster for k = 5, 10, ..., 40, to see whether more clusters
     only split the dominant traffic."""
-    run_dir = new_run_dir(spark, "cluster_sizes_by_k")
-    data = write_table(_records(spark, base_dir), f"{run_dir}/records")
-    return cluster.cluster_sizes_by_k(data, SWEEP, SEED)
+    return cluster.cluster_sizes_by_k(_records(spark, base_dir), SWEEP, SEED)
 
 
 def cluster_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:

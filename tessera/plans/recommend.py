@@ -235,10 +235,10 @@ def als_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     of the model is taken over the covered part only."""
     run_dir = new_run_dir(spark, "als_coverage")
     split = _written_split(spark, base_dir, run_dir)
-    model = _fit(split, run_dir)
-    test = split.filter(F.col("part") == "test").select("user_id", "item_id")
-    known_u = model.users.select("user_id", F.lit(True).alias("ku"))
-    known_i = model.items.select("item_id", F.lit(True).alias("ki"))
+    train, test = (split.filter(F.col("part") == p).select("user_id", "item_id") for p in ("train", "test"))
+    # The model has factors for exactly the users and items of the train part.
+    known_u = train.select("user_id", F.lit(True).alias("ku")).distinct()
+    known_i = train.select("item_id", F.lit(True).alias("ki")).distinct()
     flagged = test.join(known_u, "user_id", "left").join(known_i, "item_id", "left")
     return flagged.agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -15,9 +15,9 @@ FEATURES = ["f0"] + [f"f{i}" for i in range(4, 41)]
 
 def labeled_mixed(rows: DataFrame) -> DataFrame:
     """``(label, features)`` with the 38 numbers in column order; a missing
-    feature fails the job."""
+    or non-finite feature fails the job."""
     ok = F.lit(True)
     for c in FEATURES:
-        ok = ok & F.col(c).isNotNull()
-    checked = rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing feature"))))
+        ok = ok & F.coalesce(F.abs(F.col(c)) < float("inf"), F.lit(False))
+    checked = rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing or non-finite feature"))))
     return checked.select("label", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))

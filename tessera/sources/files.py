@@ -63,7 +63,7 @@ def parse_interactions(lines: DataFrame) -> DataFrame:
     range-checked), so the line is split once, after the check.
     """
     value = F.col("value")
-    shape = value.rlike(r"^[+-]?[0-9]{1,19} [+-]?[0-9]{1,19} [+-]?[0-9]{1,19}$")
+    shape = value.rlike(r"^[+-]?[0-9]{1,19} [+-]?[0-9]{1,19} [+-]?[0-9]{1,19}\z")
     parts = [F.split_part(value, F.lit(" "), F.lit(i)) for i in (1, 2, 3)]
     fits = parts[0].try_cast("bigint").isNotNull() & parts[1].try_cast("bigint").isNotNull() & parts[2].try_cast("bigint").isNotNull()
     ok = F.coalesce(shape & F.when(value.rlike("[0-9]{19}"), fits).otherwise(F.lit(True)), F.lit(False))
@@ -89,7 +89,7 @@ def _numbers(lines: DataFrame, names: list[str], texts: set[int], what: str) ->
     index is in ``texts`` are kept as strings, the others must be decimal
     numbers. Checked with one pattern per line, then split once."""
     field = [r"[^,]*" if i in texts else _NUMBER for i in range(len(names))]
-    pattern = "^" + ",".join(field) + "$"
+    pattern = "^" + ",".join(field) + r"\z"
     checked = lines.filter(
         F.when(F.coalesce(F.col("value").rlike(pattern), F.lit(False)), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit(f"malformed {what} line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")))

@@ -21,7 +21,7 @@ HEADER_MARKER = "id_1"
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _SCORE = rf"(?:{_NUMBER}|\?|NaN)?"
-LINE_PATTERN = rf"^[0-9]{{1,19}},[0-9]{{1,19}}(?:,{_SCORE}){{9}},(?i:true|false)$"
+LINE_PATTERN = rf"^[0-9]{{1,19}},[0-9]{{1,19}}(?:,{_SCORE}){{9}},(?i:true|false)\z"
 """A valid pair line: two unsigned integer ids, nine scores (a number, ``?``,
 ``NaN`` or nothing) and a true/false flag in any case."""
 _MISSING = ["?", "", "NaN"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_control
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _integer(text: F.Column) -> F.Column:

@@ -52,10 +52,10 @@ def run_until_caught_up(
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows appended by a stream (without the batch number)."""
+    """All rows appended by a stream, with the columns of ``schema``; none if no batch came yet."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir).select(*cols)
+        return spark.read.schema(schema).parquet(table_dir).select(*cols)
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
@@ -67,6 +67,6 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence
     latest batch that changed it."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in cols if c not in keys]
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
+    rows = read_appended(spark, table_dir, f"{schema}, batch_id bigint")
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -55,27 +56,35 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
     Reading back cuts the lineage: later steps start from the written files
     rather than recomputing the plan.
-    """
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
 
-def persist_spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` persisted and spread over at least ``min_partitions`` partitions
-    (default: the cluster's default parallelism). The caller unpersists it.
-
-    Iterative learners read their input many times; an input made of a few
-    large files would otherwise keep most cores idle on every pass. The cache
-    is filled first (the learner's first pass would do that anyway), so the
-    partition count is read from the cached data without re-running any
-    upstream shuffle; only an under-partitioned input is redistributed.
+    A table that is there already is replaced only once the new one is whole: a
+    failed run leaves it as it was. The old table is kept beside the new one,
+    under its name with ``-before-`` and a run id.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if mode != "overwrite" or not files.exists(place):
+        df.write.mode(mode).parquet(path)
+        return spark.read.parquet(path)
+    run = uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}-new-{run}")
+    for old, new in ((path, f"{path}-before-{run}"), (f"{path}-new-{run}", path)):
+        if not files.rename(jvm.org.apache.hadoop.fs.Path(old), jvm.org.apache.hadoop.fs.Path(new)):
+            raise RuntimeError(f"could not move {old} to {new}")
+    return spark.read.parquet(path)
+
+
+def persist_ordered(df: DataFrame, partitions: int = 32) -> DataFrame:
+    """``df`` persisted in an order and partitions that only its rows decide.
+
+    Learners sample by partition and row order. Rows are dealt out and sorted by
+    a hash of all their columns, so the same rows and seed give the same model
+    on any number of cores and from any files. ``partitions`` is a setting of the
+    job: raise it for large inputs. The caller unpersists the result.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    cached = df.persist()
-    cached.count()
-    if cached.rdd.getNumPartitions() >= target:
-        return cached
-    spread = cached.repartition(target).persist()
-    spread.count()
-    cached.unpersist()
-    return spread
+    key = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ordered = df.withColumn("_key", key).repartition(partitions, "_key").sortWithinPartitions("_key").drop("_key").persist()
+    ordered.count()
+    return ordered

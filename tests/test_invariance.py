@@ -4,7 +4,7 @@ from tessera.operators import interactions as inter
 from tessera.operators import linkage as lk
 from tessera.operators import profiling as prof
 from tessera.operators import topics
-from tessera.operators.heavy_hitters import heavy_hitters
+from tessera.operators.profiling import frequent_values
 from tessera.operators.sampling import ordered_index, split_parts
 from tessera.sources import pairs as pair_src
 from tessera.sources import plays as play_src
@@ -50,8 +50,8 @@ def test_index_is_dense_ascending_rank(spark, odd):
     assert [i for _, i in idx] == list(range(len(idx)))
 
 
-def test_heavy_hitters_and_topics(spark, odd):
+def test_frequent_values_and_topics(spark, odd):
     rows = read_table(spark, odd, "net_connections")
-    _same_for_layouts(rows, lambda d: heavy_hitters(d, "label", k=199, min_share=0.0))
+    _same_for_layouts(rows, lambda d: frequent_values(d, "label"))
     files = read_table(spark, odd, "citation_files")
     _same_for_layouts(files, lambda d: topics.major_topic_counts(topics.major_topics(read_xml_records(d))))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import cluster
-from tessera.operators.heavy_hitters import heavy_hitters
+from tessera.operators.profiling import frequent_values
 from tessera.plans import kdd as plans
 from tests.oracle import assert_same, duck
 
@@ -58,7 +58,7 @@ def test_centroids_are_means_and_assignment_is_brute_force(spark, sf0001):
             assert np.allclose(members.mean(0), cs[c], rtol=1e-6, atol=1e-6)
 
 
-def test_heavy_hitters_bounds(spark):
+def test_frequent_values_bounds(spark):
     # a skewed made-up label column: one value a third of rows, a long tail
     vals = ["hot"] * 3000 + [f"v{i % 40}" for i in range(5000)] + [f"rare{i}" for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in vals], "label string").repartition(6)
@@ -66,7 +66,7 @@ def test_heavy_hitters_bounds(spark):
     true = {}
     for v in vals:
         true[v] = true.get(v, 0) + 1
-    got = {r.label: r.rows for r in heavy_hitters(df, "label", k=19, min_share=0.05).collect()}
+    got = {r.label: r.rows for r in frequent_values(df, "label", min_share=0.05).collect()}
     for v, c in true.items():
         if c >= 0.05 * n:
             assert v in got

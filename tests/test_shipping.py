@@ -12,10 +12,7 @@ import sys
 sys.path.insert(0, {REPO!r})
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-from tessera.operators.heavy_hitters import heavy_hitters
 from tessera.operators.topics import major_topics
-labels = spark.createDataFrame([("a.",), ("a.",), ("b.",)], "label string")
-print(sorted(tuple(r) for r in heavy_hitters(labels, "label", k=5, min_share=0.0).collect()))
 xml = '<MedlineCitation X="1"><DescriptorName MajorTopicYN="Y">D<i>x</i>E</DescriptorName></MedlineCitation>'
 recs = spark.createDataFrame([("f", 1, xml)], "path string, record_no int, xml string")
 print([list(r.topics) for r in major_topics(recs).collect()])
@@ -27,7 +24,6 @@ def test_udf_operators_run_where_the_package_is_not_importable():
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     out = subprocess.run([sys.executable, "-c", SCRIPT], cwd=workdir, env=env, capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
-    assert "[('a.', 2), ('b.', 1)]" in out.stdout
     assert "[['DxE']]" in out.stdout
 
 

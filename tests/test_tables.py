@@ -1,20 +1,25 @@
-from tessera.tables import new_run_dir, persist_spread, shared_dir, write_table
+import pytest
+from pyspark.sql import functions as F
 
+from tessera.tables import new_run_dir, persist_ordered, shared_dir, write_table
 
-def test_persist_spread_reaches_the_target_and_keeps_rows(spark):
-    df = spark.range(100).coalesce(1)
-    out = persist_spread(df, 4)
-    try:
-        assert out.rdd.getNumPartitions() >= 4
-        assert sorted(r.id for r in out.collect()) == list(range(100))
-    finally:
-        out.unpersist()
-    wide = spark.range(100).repartition(6)
-    same = persist_spread(wide, 4)
-    try:
-        assert same.rdd.getNumPartitions() == 6
-    finally:
-        same.unpersist()
+
+def test_order_and_partitions_depend_on_rows_only(spark):
+    layouts = []
+    for parts in (1, 7):
+        df = persist_ordered(spark.range(100).repartition(parts), 4)
+        layouts.append(df.select("id", F.spark_partition_id()).collect())
+        df.unpersist()
+    assert layouts[0] == layouts[1] and len(layouts[0]) == 100
+
+
+def test_a_failed_run_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/t"
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))).alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    assert write_table(spark.read.parquet(path).union(spark.range(2)), path).count() == 5
 
 
 def test_run_dirs_are_fresh_and_inside_the_shared_folder(spark):
