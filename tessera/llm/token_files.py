@@ -92,6 +92,8 @@ class WordIds(dict):
         self.tokenizer, self.kind = tokenizer, kind
 
     def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # a letter and a mark never share a token
+            return self[word[:-1]] + self[word[-1:]]
         ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype=self.kind).tobytes()
         if len(self) < KNOWN_WORDS:
             self[word] = ids
