@@ -13,6 +13,7 @@ are told apart only roughly.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,9 +45,12 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
+SYMBOL_OF = _symbol_table()
+
+
 def _symbols(codes: np.ndarray) -> np.ndarray:
     """The symbol of every code point."""
-    out = _symbol_table()[np.minimum(codes, 0x24F)]
+    out = SYMBOL_OF[np.minimum(codes, 0x24F)]
     far = codes >= 0x250
     if far.any():
         mark = ((codes >= 0x2000) & (codes < 0x2C00)) | ((codes >= 0x3000) & (codes < 0x3040)) | (codes >= 0x1F000)
@@ -66,6 +70,7 @@ class LetterModel:
     """Log probabilities of a letter after two others."""
 
     logs: np.ndarray  # [symbol, symbol, symbol]
+    name: str  # a digest of ``logs``
 
     def read(self, word: str) -> str:
         """The likeliest reading of a disguised word: Viterbi over the lattice
@@ -76,12 +81,14 @@ class LetterModel:
             runs = [*runs[:-1], (c, runs[-1][1] + 1)] if runs and runs[-1][0] == c else [*runs, (c, 1)]
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for c, n in runs:
-            options = [(o * k, -1.0 * (c in LOOK_ALIKES)) for o in LOOK_ALIKES.get(c, c) for k in ((1, 2) if n > 2 else (n,))]
+            options = [o * k for o in LOOK_ALIKES.get(c, c) for k in ((1, 2) if n > 2 else (n,))]
+            spelled = [(letters, _symbols(np.array([ord(v) for v in letters])).tolist()) for letters in options]
+            cost = 1.0 * (c in LOOK_ALIKES)
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in best.items():
-                for letters, cost in options:
-                    x, y, total = a, b, score + cost
-                    for s in _symbols(np.array([ord(v) for v in letters])).tolist():
+                for letters, symbols in spelled:
+                    x, y, total = a, b, score - cost
+                    for s in symbols:
                         total += self.logs[x, y, s]
                         x, y = y, s
                     if (x, y) not in after or after[x, y][0] < total:
@@ -106,7 +113,8 @@ def letter_model(docs: DataFrame) -> LetterModel:
     table = np.full(SYMBOLS**3, 0.01)
     table[counted["trigram"].to_numpy(dtype=np.int64)] += counted["n"].to_numpy(dtype=np.float64)
     table = table.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    return LetterModel(np.log(table / table.sum(axis=2, keepdims=True)))
+    logs = np.log(table / table.sum(axis=2, keepdims=True))
+    return LetterModel(logs, hashlib.blake2b(logs.tobytes(), digest_size=16).hexdigest())
 
 
 def _disguised(codes: np.ndarray, symbols: np.ndarray) -> list[tuple[int, str]]:
@@ -155,7 +163,7 @@ def stems(texts: list[bytes], model: LetterModel) -> list[np.ndarray]:
     cache = worker_cache().setdefault("readings", {})
     extra: dict[int, list[np.ndarray]] = {}
     for at, word in _disguised(codes, symbols):
-        key = id(model), word
+        key = model.name, word
         if key not in cache:
             if len(cache) > 200_000:
                 cache.clear()
