@@ -6,15 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unit_hash(seed: int, *keys: Column | str) -> Column:
-    """A bigint in [0, 2**32) from the seed and the key columns.
+def unit_hash(seed: int, *keys: Column | str, digits: int = 8) -> Column:
+    """A bigint in [0, 16**digits) from the seed and the key columns.
 
-    It is the first 8 hex digits of ``md5('<seed>:<k1>:<k2>...')``. The value
+    It is the first hex digits of ``md5('<seed>:<k1>:<k2>...')``. The value
     depends only on the seed and the keys, never on partitioning or row order,
     and it can be recomputed outside Spark from the same text.
     """
     text = F.concat_ws(":", F.lit(str(seed)), *[F.col(k) if isinstance(k, str) else k for k in keys])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, digits), 16, 10).cast("bigint")
 
 
 def seeded_unit(seed: int, *keys: Column | str) -> Column:

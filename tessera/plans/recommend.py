@@ -137,9 +137,9 @@ def _popularity_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "popularity_auc")
     split = _written_split(spark, base_dir, run_dir)
     negatives = _negatives(split, run_dir)
-    pos = ranking.score_by_popularity(split.filter(F.col("part") == "test"), split)
-    neg = ranking.score_by_popularity(negatives, split)
-    return ranking.per_user_auc(pos, neg)
+    positives = split.filter(F.col("part") == "test")
+    pairs = positives.select("user_id", "item_id", F.lit(1).alias("is_pos")).unionByName(negatives.withColumn("is_pos", F.lit(0)))
+    return ranking.auc_by_user(ranking.score_by_popularity(pairs, split))
 
 
 def per_user_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ cat AS (SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS idx FROM (SE
 n AS (SELECT count(*) AS n FROM cat),
 draws AS (
   SELECT user_id, p, draw,
-    CAST('0x' || substr(md5(concat_ws(':', {SEED}, 'neg', user_id, draw)), 1, 8) AS BIGINT) % n AS idx
+    CAST('0x' || substr(md5(concat_ws(':', {SEED}, 'neg', user_id, draw)), 1, 15) AS BIGINT) % n AS idx
   FROM (SELECT u.user_id, u.p, n.n, unnest(range(n.n)) AS draw FROM users u, n)
 ),
 accepted AS (

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,18 @@ def test_user_whose_positives_are_the_catalogue_gets_no_negatives(spark):
     assert all(r.item_id == 11 for r in out)
 
 
+def test_negatives_of_a_user_with_nearly_every_item(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "CHUNK", 7)  # many chunks, also in the outer step
+    n, played = 400, {1: range(390), 2: range(5, 8), 3: [0]}
+    pos = spark.createDataFrame([(u, 10 * i) for u, items in played.items() for i in items], "user_id bigint, item_id bigint")
+    cat = spark.createDataFrame([(10 * i,) for i in range(n)], "item_id bigint")
+    want = []
+    for u, items in played.items():
+        drawn = [int(hashlib.md5(f"9:neg:{u}:{i}".encode()).hexdigest()[:15], 16) % n for i in range(n)]
+        want += [(u, 10 * d) for d in drawn if d not in items][: len(items)]
+    assert sorted(tuple(r) for r in ranking.sample_negatives(pos, cat, seed=9).collect()) == sorted(want)
+
+
 def test_negatives_laws_and_partition_independence(spark, sf0001):
     split = plans.split_interactions(spark, sf0001)
     positives = split.filter(F.col("part") == "test")
