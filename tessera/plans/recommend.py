@@ -208,7 +208,7 @@ def recommend_for_users(spark: SparkSession, base_dir: str, out_dir: str | None
     write_table(_names(spark, base_dir), f"{run_dir}/item_names")
     aliases = write_table(parsed_aliases(spark, base_dir), f"{run_dir}/aliases")
     canonical = write_table(src.canonical_interactions(_plays(spark, base_dir), aliases), f"{run_dir}/interactions")
-    split = write_table(split_interactions_of(canonical), f"{run_dir}/split")
+    split = split_interactions_of(canonical)  # a hash per written row: not worth writing again
     model = _fit(split, run_dir)
     users = inter.take_users(canonical, 100)
     recs = write_table(rec.recommend_top_k(model, users, 5), f"{run_dir}/top_k")
