@@ -117,13 +117,16 @@ def _overlaps(members: list[np.ndarray], queries: list[np.ndarray], percent: int
         yield i, np.flatnonzero(common * (100 + percent) >= percent * (len(q) + sizes))
 
 
-def _compare(percent: int):
+def _compare(words: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of one task: each set with its number of links here and one
         set of every part of the group that it is linked with."""
-        rows = rows.sort_values("set").reset_index(drop=True)
-        inside, sets = rows["inside"].to_numpy(), rows["set"].to_numpy()
-        tokens = [np.frombuffer(t, dtype=np.uint64) for t in rows["shingles"]]
+        texts = pa.RecordBatch.from_pandas(rows[["text"]], preserve_index=False)
+        rows["shingles"] = [s for _, some in slices(texts) for s in shingle_sets(some, words)]
+        # Where a doc_id repeats, its other texts came along.
+        rows = rows[[set_name(s) == name for s, name in zip(rows["shingles"], rows["set"])]]
+        rows = rows.drop_duplicates("set").sort_values("set").reset_index(drop=True)
+        inside, sets, tokens = rows["inside"].to_numpy(dtype=bool), rows["set"].to_numpy(), rows["shingles"].tolist()
         member = np.flatnonzero(inside)
         query = np.flatnonzero(~inside)
         own = len(query) == 0
@@ -199,21 +202,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .unionByName(grouped.select("set", F.col("group").alias("other")).join(pairs, "other").select("set", "group", "other", F.lit(True).alias("inside")))
     )
 
-    # Shingles are made again for one document of each set that is in a group.
+    # Each set goes to its tasks as the text of one document, which is shorter than its shingles.
     chosen = named.join(grouped.select("set"), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in slices(batch):
-                sets = shingle_sets(texts, words)
-                same = [set_name(s) == n for s, n in zip(sets, rows.column("set").to_pylist())]
-                yield pa.record_batch([rows.column("set"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set", "shingles"]).filter(pa.array(same, pa.bool_()))
-
-    tokens = write_table(texts.mapInArrow(shingled, "set long, shingles binary"), f"{run}/tokens").dropDuplicates(["set"])
-    found = write_table(
-        work.join(tokens, "set").groupBy("group", "other").applyInPandas(_compare(percent), "a long, b long, links long"), f"{run}/links"
-    )
+    texts = work.join(chosen, "set").join(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
+    found = write_table(texts.groupBy("group", "other").applyInPandas(_compare(words, percent), "a long, b long, links long"), f"{run}/links")
     parts = connected_components(found.where("a != b"), "a", "b")
     counts = found.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("n_links"))
 
