@@ -8,6 +8,7 @@ from tessera.functions.columns import (
     dot,
     euclidean,
     first_hot_position,
+    malformed_line,
     nan_to_null,
     seeded_unit,
     strip_control,
@@ -18,6 +19,7 @@ __all__ = [
     "dot",
     "euclidean",
     "first_hot_position",
+    "malformed_line",
     "nan_to_null",
     "seeded_unit",
     "strip_control",

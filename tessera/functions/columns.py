@@ -41,6 +41,13 @@ def first_hot_position(cols: list[str]) -> Column:
     return (F.array_position(F.array(*[F.col(c) for c in cols]), F.lit(1.0)) - 1).cast("double")
 
 
+def malformed_line(what: str, *place: str) -> Column:
+    """Fails the job when evaluated, naming the line by the columns ``place``, NULL ones left out, and its start."""
+    where = F.concat_ws(":", *[F.col(c).cast("string") for c in place])
+    start = F.coalesce(F.substring("value", 1, 200), F.lit("null"))
+    return F.raise_error(F.concat(F.lit(f"malformed {what} line "), where, F.lit(": "), start))
+
+
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length numeric arrays, as a double."""
     return F.aggregate(

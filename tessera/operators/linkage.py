@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.graph import connected_components
+
 DEFAULT_SCORE_COLUMNS = ("s2", "s5", "s6", "s7", "s8")
 """Last name, birth day, birth month, birth year and postcode."""
 
@@ -41,6 +43,21 @@ def threshold_counts(scored: DataFrame, cutoffs: Sequence[float] = DEFAULT_CUTOF
     return grouped.select("matched", F.inline("c")).filter(F.col("pairs") > 0).select("cutoff", "matched", "pairs")
 
 
+def entities(scored: DataFrame, cutoff: float = 4.0) -> DataFrame:
+    """``record_id``, ``entity_id`` and ``records`` for every record in a pair.
+
+    Pairs whose score reaches ``cutoff`` link their records; records joined by
+    links, directly or through others, are one entity, named by its smallest
+    record id and holding ``records`` records. A record without links is its
+    own entity.
+    """
+    linked = connected_components(scored.where(F.col("score") >= cutoff), "id_1", "id_2")
+    records = scored.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).distinct()
+    placed = records.join(linked, F.col("record_id") == F.col("node"), "left")
+    placed = placed.select("record_id", F.coalesce("component", "record_id").alias("entity_id"))
+    return placed.join(placed.groupBy("entity_id").agg(F.count("*").alias("records")), "entity_id").select("record_id", "entity_id", "records")
+
+
 def cutoff_grid(low: float = 0.0, high: float = 5.0, step: float = 0.5) -> list[float]:
     n = int(round((high - low) / step))
     return [low + i * step for i in range(n + 1)]

@@ -87,6 +87,26 @@ def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.score_histogram(lk.match_scores(_pairs(spark, base_dir)))
 
 
+def resolve_entities(spark: SparkSession, base_dir: str, cutoff: float = 4.0) -> DataFrame:
+    """Records joined into entities by their match scores, directly or through
+    chains of other records. The lines are parsed once, into a written table."""
+    scored = lk.match_scores(_pairs(spark, base_dir)).select("id_1", "id_2", "score")
+    return lk.entities(write_table(scored, f"{new_run_dir(spark, 'resolve_entities')}/scored"), cutoff)
+
+
+def quarantine_pair_deliveries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest delivered pair files in spite of malformed lines.
+
+    Writes the typed pairs to ``out_dir/pairs`` and the lines set aside to
+    ``out_dir/faults``, each with its fault, so that the sender can mend them.
+    Returns the lines set aside.
+    """
+    out_dir = out_dir or new_run_dir(spark, "quarantine_pair_deliveries")
+    pairs, faults = src.sort_out_pairs(read_table(spark, base_dir, "pair_deliveries"))
+    write_table(pairs, f"{out_dir}/pairs")
+    return write_table(faults, f"{out_dir}/faults")
+
+
 def linkage_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole linkage study.
 
@@ -199,3 +219,18 @@ SCORE_HISTOGRAM_SQL = _PAIRS_CTE + (
     "SELECT matched, floor(score / 0.5) * 0.5 AS bin_low, CAST(count(*) AS BIGINT) AS pairs "
     "FROM scored GROUP BY matched, bin_low"
 )
+
+QUARANTINE_PAIR_DELIVERIES_SQL = r"""
+WITH body AS (
+  SELECT path, line_no, value, string_split(value, ',') AS f FROM pair_deliveries WHERE NOT contains(value, 'id_1')
+), judged AS (
+  SELECT path, line_no, value, CASE
+    WHEN len(f) <> 12 THEN 'fields'
+    WHEN NOT regexp_full_match(f[1] || ',' || f[2], '[0-9]+,[0-9]+')
+      OR TRY_CAST(f[1] AS BIGINT) IS NULL OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'id'
+    WHEN NOT regexp_full_match(array_to_string(f[3:11], ','),
+      '((([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)|\?|NaN)?(,|$)){9}') THEN 'score'
+    WHEN lower(f[12]) NOT IN ('true', 'false') THEN 'flag' END AS fault
+  FROM body
+)
+SELECT path, line_no, value, fault FROM judged WHERE fault IS NOT NULL"""

@@ -2,10 +2,10 @@
 
 ``read_lines`` gives ``(path, line_no, value)`` rows, the shape every line
 parser here takes, from a file, a folder or a glob on any Hadoop file
-system. Line numbers need each file read whole (one task per file), which
-suits files of delivery size; ``line_numbers=False`` uses Spark's splittable
-text reader instead. The typed readers below parse those lines with the same
-rules as the table jobs.
+system. Large files are read in several pieces at once. Line numbers need each
+file read whole (one task per file), which suits files of delivery size; ask for
+them with ``line_numbers=True``. The typed readers below parse those lines with
+the same rules as the table jobs.
 """
 
 from __future__ import annotations
@@ -13,21 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import malformed_line
 from tessera.sources import cover as cover_src
 from tessera.sources import pairs as pair_src
 from tessera.sources import plays as play_src
 from tessera.sources.connections import FEATURES as CONNECTION_FEATURES
 
 
-def read_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
-    """``(path, line_no, value)``: one row per line, without line ends.
+def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
+    """``(path, line_no, value)``: one row per line, without its line end.
 
     A final line end does not make an extra empty line; an empty file has no
-    lines.
+    lines. Without line numbers, ``line_no`` is NULL, a lone carriage return
+    ends a line too, and folders named ``column=value`` add their columns.
     """
     if not line_numbers:
         df = spark.read.text(path)
-        return df.select(F.col("_metadata.file_path").alias("path"), F.lit(None).cast("bigint").alias("line_no"), "value")
+        folders = [c for c in df.columns if c not in ("path", "line_no", "value")]
+        return df.select(F.col("_metadata.file_path").alias("path"), F.lit(None).cast("bigint").alias("line_no"), "value", *folders)
     whole = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
@@ -40,14 +43,14 @@ def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
-def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
+def read_pair_files(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
     """Typed pairs from comma-separated pair files (see ``parse_pairs``)."""
-    return pair_src.parse_pairs(read_lines(spark, path))
+    return pair_src.parse_pairs(read_lines(spark, path, line_numbers))
 
 
-def read_item_name_files(spark: SparkSession, path: str) -> DataFrame:
+def read_item_name_files(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
     """Item names from ``id<TAB>name`` files (see ``parse_item_names``)."""
-    return play_src.parse_item_names(read_lines(spark, path).select("line_no", "value"))
+    return play_src.parse_item_names(read_lines(spark, path, line_numbers).select("line_no", "value"))
 
 
 def read_alias_files(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +72,7 @@ def parse_interactions(lines: DataFrame) -> DataFrame:
     ok = F.coalesce(shape & F.when(value.rlike("[0-9]{19}"), fits).otherwise(F.lit(True)), F.lit(False))
     checked = lines.filter(
         F.when(ok, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed play line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")))
+            malformed_line("play", "path", "line_no")
         )
     )
     fields = checked.select(F.split(F.col("value"), " ", -1).alias("f"))
@@ -92,27 +95,27 @@ def _numbers(lines: DataFrame, names: list[str], texts: set[int], what: str) ->
     pattern = "^" + ",".join(field) + r"\z"
     checked = lines.filter(
         F.when(F.coalesce(F.col("value").rlike(pattern), F.lit(False)), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit(f"malformed {what} line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")))
+            malformed_line(what, "path", "line_no")
         )
     )
-    fields = checked.select("path", "line_no", F.split(F.col("value"), ",", -1).alias("f"))
+    fields = checked.select("value", F.split(F.col("value"), ",", -1).alias("f"))
     cols = [
         F.get(F.col("f"), i).alias(n) if i in texts else F.get(F.col("f"), i).cast("double").alias(n)
         for i, n in enumerate(names)
     ]
-    return fields.select("path", "line_no", *cols)
+    return fields.select("value", *cols)
 
 
 def read_cover_files(spark: SparkSession, path: str) -> DataFrame:
     """Cover rows from 55-field CSV files (54 features, then the class).
 
-    Files carry no row id, so ``row_id`` is a 64-bit hash of the file path and
-    line number: stable across runs and partitionings, and the key used to
-    split rows. Then use ``labeled_numeric`` or ``collapse_one_hot``.
+    Files carry no row id, so ``row_id`` is a 64-bit hash of the line: stable
+    across runs, file names and partitionings, and the key used to split rows,
+    so that copies of a row fall into the same part. Then use ``labeled_numeric`` or ``collapse_one_hot``.
     """
     names = cover_src.RAW_FEATURES + ["cover_type"]
     parsed = _numbers(read_lines(spark, path), names, set(), "cover")
-    return parsed.select(F.xxhash64("path", "line_no").alias("row_id"), *names)
+    return parsed.select(F.xxhash64("value").alias("row_id"), *names)
 
 
 def read_connection_files(spark: SparkSession, path: str) -> DataFrame:
@@ -120,4 +123,4 @@ def read_connection_files(spark: SparkSession, path: str) -> DataFrame:
     fields, 37 numbers and the label (see ``labeled_mixed``)."""
     names = ["f0", "c1", "c2", "c3"] + CONNECTION_FEATURES[1:] + ["label"]
     texts = {1, 2, 3, len(names) - 1}
-    return _numbers(read_lines(spark, path), names, texts, "connection").drop("path", "line_no")
+    return _numbers(read_lines(spark, path), names, texts, "connection").drop("value")

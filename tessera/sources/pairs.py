@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import nan_to_null
+from tessera.functions import malformed_line, nan_to_null
 
 SCORE_COLUMNS = [f"s{i}" for i in range(9)]
 """The nine comparison scores: first name, second first name, last name,
@@ -56,12 +56,43 @@ def parse_pairs(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     line is split once, in the projection after it.
     """
     body = drop_header_lines(lines, marker)
-    checked = body.filter(
-        F.when(valid_line(F.col("value")), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed pair line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")))
-        )
+    return _typed(body.filter(F.when(valid_line(F.col("value")), F.lit(True)).otherwise(malformed_line("pair", "path", "line_no"))))
+
+
+def line_fault(value: F.Column) -> F.Column:
+    """What is wrong with a pair line, or NULL when it parses.
+
+    The first that applies of ``fields`` (not exactly 12 between commas), ``id``
+    (not digits only, or beyond 64 bits), ``score`` (neither a number nor a
+    missing mark) and ``flag`` (neither true nor false). White space belongs to
+    its field; a NULL line has a ``fields`` fault.
+    """
+    fields = F.split(value, ",", -1)
+
+    def is_id(i: int) -> F.Column:
+        return F.get(fields, i).rlike(r"^[0-9]+\z") & F.get(fields, i).try_cast("bigint").isNotNull()
+
+    fault = (
+        F.when(value.isNull() | (F.size(fields) != len(SCORE_COLUMNS) + 3), "fields")
+        .when(~(is_id(0) & is_id(1)), "id")
+        .when(~F.forall(F.slice(fields, 3, len(SCORE_COLUMNS)), lambda s: s.rlike(rf"^{_SCORE}\z")), "score")
+        .when(~F.get(fields, len(SCORE_COLUMNS) + 2).rlike(r"^(?i:true|false)\z"), "flag")
     )
-    split = checked.select("path", "line_no", F.split(F.col("value"), ",", -1).alias("fields"))
+    return F.when(~valid_line(value), fault)
+
+
+def sort_out_pairs(lines: DataFrame, marker: str = HEADER_MARKER) -> tuple[DataFrame, DataFrame]:
+    """Typed pairs, as ``parse_pairs`` gives them, and the malformed lines
+    ``(path, line_no, value, fault)`` that would have made it fail."""
+    body = drop_header_lines(lines, marker).select("path", "line_no", "value", line_fault(F.col("value")).alias("fault"))
+    # A line without text holds no marker either, but is no header.
+    empty = lines.where("value IS NULL").select("path", "line_no", "value", F.lit("fields").alias("fault"))
+    return _typed(body.where("fault IS NULL")), body.where("fault IS NOT NULL").unionByName(empty)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Valid pair lines, each split once into its typed fields."""
+    split = lines.select("path", "line_no", F.split(F.col("value"), ",", -1).alias("fields"))
     fields = F.col("fields")
     scores = [
         nan_to_null(F.when(~F.get(fields, i + 2).isin(_MISSING), F.get(fields, i + 2).cast("double"))).alias(name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import strip_control
+from tessera.functions import malformed_line, strip_control
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 
@@ -50,12 +50,12 @@ def parse_aliases(lines: DataFrame) -> DataFrame:
     target, fails the job. An alias on several lines keeps its largest
     target, so line order never matters. Chains are not followed.
     """
-    fields = lines.select("line_no", F.split(F.col("value"), "\t", -1).alias("f"))
+    fields = lines.select("line_no", "value", F.split(F.col("value"), "\t", -1).alias("f"))
     alias_text, target_text = F.get(F.col("f"), 0), F.get(F.col("f"), 1)
     kept = fields.filter(alias_text != "")
     checked = kept.filter(
         F.when(_integer(alias_text).isNotNull() & _integer(target_text).isNotNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed alias line "), F.col("line_no").cast("string")))
+            malformed_line("alias", "line_no")
         )
     )
     typed = checked.select(_integer(alias_text).alias("alias_id"), _integer(target_text).alias("item_id"))

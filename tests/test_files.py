@@ -28,7 +28,9 @@ def test_pair_files_round_trip(spark, sf0001, scratch):
     table = read_table(spark, sf0001, "pair_lines").toPandas()
     for path, grp in table.groupby("path"):
         _write(os.path.join(scratch, path), "\n".join(grp.sort_values("line_no")["value"]) + "\n")
-    got = files.read_pair_files(spark, os.path.join(scratch, "linkage", "*", "*.csv"))
+    got = files.read_pair_files(spark, os.path.join(scratch, "linkage", "*", "*.csv"), line_numbers=True)
+    pieces = files.read_pair_files(spark, os.path.join(scratch, "linkage", "*", "*.csv"))
+    assert _rows(pieces.groupBy("id_1", "id_2").count()) == _rows(got.groupBy("id_1", "id_2").count())
     got = got.withColumn("path", F.regexp_extract("path", r"(linkage/.*)$", 1))
     want = linkage.ingest_match_pairs(spark, sf0001)
     assert _rows(got.select(*want.columns)) == _rows(want)
@@ -41,7 +43,8 @@ def test_name_and_alias_files_round_trip(spark, sf0001, scratch):
     ]:
         lines = read_table(spark, sf0001, table).orderBy("line_no").toPandas()
         _write(os.path.join(scratch, table, "part.txt"), "\n".join(lines["value"]) + "\n")
-        got = reader(spark, os.path.join(scratch, table))
+        numbered = {"line_numbers": True} if table == "item_name_lines" else {}
+        got = reader(spark, os.path.join(scratch, table), **numbered)
         want = plan(spark, sf0001)
         assert _rows(got) == _rows(want.select(*got.columns))
 
@@ -88,11 +91,31 @@ def test_xml_files_round_trip(spark, sf0001, scratch):
 def test_empty_file_has_no_lines(spark, scratch):
     _write(os.path.join(scratch, "e", "empty.txt"), "")
     _write(os.path.join(scratch, "e", "two.txt"), "a\r\nb")
-    got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in files.read_lines(spark, os.path.join(scratch, "e")).collect())
+    got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in files.read_lines(spark, os.path.join(scratch, "e"), line_numbers=True).collect())
     assert got == [("two.txt", 1, "a"), ("two.txt", 2, "b")]
 
 
 def test_lines_without_numbers_use_the_splittable_reader(spark, scratch):
     _write(os.path.join(scratch, "s", "a.txt"), "x\ny\n")
-    rows = files.read_lines(spark, os.path.join(scratch, "s"), line_numbers=False).collect()
+    rows = files.read_lines(spark, os.path.join(scratch, "s")).collect()
     assert sorted(r.value for r in rows) == ["x", "y"] and all(r.line_no is None for r in rows)
+
+
+def test_one_file_is_read_in_pieces(spark, scratch):
+    lines = [f"{i} é" * (i % 50) for i in range(20_000)]
+    _write(os.path.join(scratch, "p", "a.txt"), "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        read = files.read_lines(spark, os.path.join(scratch, "p"))
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
+        assert sorted(r.value for r in read.collect()) == sorted(lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_malformed_line_without_number_is_named(spark, scratch):
+    # a malformed play line made up for the test
+    _write(os.path.join(scratch, "m", "a.txt"), "1 2 3\n1 2 x\n")
+    with pytest.raises(Exception, match=r"malformed play line .*a\.txt: 1 2 x"):
+        files.read_interaction_files(spark, os.path.join(scratch, "m")).collect()

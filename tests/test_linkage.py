@@ -1,10 +1,15 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import linkage as lk
 from tessera.operators import profiling as prof
 from tessera.plans import linkage as plans
 from tessera.sources import pairs as src
+from tessera.tables import read_table
 from tests.oracle import assert_same, duck
+from tests.test_graph import _plain
 
 ORACLE_CASES = [
     ("drop_header_lines", plans.DROP_HEADER_LINES_SQL, False),
@@ -132,3 +137,22 @@ def test_report_side_outputs_equal_standalone_reports(spark, odd, scratch):
 
 def test_score_histogram_matches_duckdb(spark, sf001):
     assert_same(plans.score_histogram(spark, sf001), duck(sf001, plans.SCORE_HISTOGRAM_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_malformed_lines_are_set_aside_with_their_fault(spark, data_root, folder, scratch):
+    base = f"{data_root}/{folder}"
+    faults = plans.quarantine_pair_deliveries(spark, base, scratch)
+    assert_same(faults, duck(base, plans.QUARANTINE_PAIR_DELIVERIES_SQL))
+    lines = read_table(spark, base, "pair_deliveries")
+    headers = lines.where(F.col("value").contains("id_1")).count()
+    assert headers + faults.count() + spark.read.parquet(f"{scratch}/pairs").count() == lines.count()
+
+
+@pytest.mark.parametrize("cutoff", [4.0, 2.0])
+def test_entities_are_the_components_of_linked_records(spark, sf001, cutoff):
+    pairs = plans.match_scores(spark, sf001).collect()
+    component = _plain([(p.id_1, p.id_2) for p in pairs if p.score >= cutoff] + [(i, i) for p in pairs for i in (p.id_1, p.id_2)])
+    size = Counter(component.values())
+    got = plans.resolve_entities(spark, sf001, cutoff).collect()
+    assert sorted(map(tuple, got)) == sorted((i, c, size[c]) for i, c in component.items())
