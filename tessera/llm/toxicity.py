@@ -32,9 +32,6 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SYMBOLS = 64  # 0: no letter; 1-26: a-z; 27-59: other Latin letters; 60-63: letters of other scripts
 STEMS = (4, 5, 6, 7, 8, 10)  # letters of a stem
 
-#: Labelled rows of each class from which a classifier is fitted, at most.
-SAMPLE_ROWS = 10_000
-
 
 def _symbol_table() -> np.ndarray:
     table = np.zeros(0x250, dtype=np.int64)
@@ -200,20 +197,19 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.prior + np.sort(hit)[-3:].sum())))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, impure: float = 0.06, least: float = 1.5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, impure: float = 0.06, least: float = 1.5) -> ToxicityModel:
     """Fits the classifier from rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``sample_rows`` rows of each class are used, chosen by a hash of
-    the id, and only one of documents that look like copies. A stem's weight is
-    its log odds ratio between the classes less its standard error. Stems don't
-    count if more than a share ``impure`` of their documents is clean, if they
-    are too rare to be no chance, or with a weight under ``least``.
+    All labelled documents are used, but only one of those that look like
+    copies. So the classes keep their true shares, and scores mean the same for
+    any number of labels. A stem's weight is its log odds ratio between the
+    classes less its standard error. Stems don't count if they have more than
+    ``impure`` clean documents for each toxic one, if they are too rare to be no
+    chance, or with a weight under ``least``.
     """
     run_dir = new_run_dir(docs.sparkSession, "toxicity")
     letters = letter_model(docs)
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (0, 1)]
-    sample = write_table(picked[0].unionByName(picked[1]), f"{run_dir}/sample")
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     shared = docs.sparkSession.sparkContext.broadcast(letters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +219,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, impu
                 look = [_look(o) for o in own]
                 yield pa.record_batch([rows.column("toxic"), pa.array(look), pa.array([o.tolist() for o in own], pa.list_(pa.int64()))], names=["toxic", "look", "stems"])
 
-    # The sample is bounded by ``sample_rows``, so broadcasting it is safe.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int"))), "doc_id").drop("doc_id")
+    labelled = docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
     read = write_table(labelled.mapInArrow(run, "toxic int, look long, stems array<long>"), f"{run_dir}/stems").dropDuplicates(["look", "toxic"])
     totals = {r.toxic: r["count"] for r in read.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)

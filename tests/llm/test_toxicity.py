@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import toxicity
 
@@ -41,3 +42,13 @@ def test_no_labels_still_give_a_model(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     empty = toxicity.fit(docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_documents(docs, empty).first().score < 0.3
+
+
+def test_scores_keep_their_meaning_with_many_labels(spark):
+    # Made-up words: each document has four of its own, and toxic ones share another.
+    own = F.regexp_replace(F.translate(F.md5(F.col("id").cast("string")), "0123456789abcdef", "bcdfghjklmnpqrst"), "(.{8})", "$1 ")
+    rows = spark.range(36_000).select(F.col("id").alias("doc_id"), (F.col("id") % 6 == 0).cast("int").alias("toxic"), own.alias("own"))
+    docs = rows.select("doc_id", F.concat("own", F.when(F.col("toxic") == 1, "zorblax").otherwise("meadow")).alias("text"))
+    many = toxicity.fit(docs, rows.select("doc_id", "toxic"))
+    unknown, bad = (many.score(toxicity.stems([t], many.letters)[0]) for t in (b"harmless", b"a zorblax"))
+    assert unknown == pytest.approx(1 / 6, abs=0.01) and bad > 0.9
