@@ -6,9 +6,10 @@ For each suspicious word, a lattice of possible letters is searched by Viterbi
 for the reading that is likeliest under a letter-trigram model of the whole
 corpus. Readings count beside the words as written.
 
-A document's score rests on word stems (first letters of words) that labelled
-toxic documents have far more often than others. Other scripts than Latin ones
-are told apart only roughly.
+A document's score rests on word stems that labelled toxic documents have far
+more often than others: the first letters of words, and short words as a whole.
+Scripts that don't part words by spaces, or have words of one to three
+characters, give every short sequence of characters instead.
 """
 
 from __future__ import annotations
@@ -30,7 +31,12 @@ from tessera.tables import new_run_dir, read_table, write_table
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
 SYMBOLS = 64  # 0: no letter; 1-26: a-z; 27-59: other Latin letters; 60-63: letters of other scripts
-STEMS = (4, 5, 6, 7, 8, 10)  # letters of a stem
+STEMS = (4, 5, 6, 7, 8, 10)  # letters of a stem; shorter words are stems as a whole
+SEQUENCES = (1, 2, 3, 4, 5, 6)  # characters of a stem in the scripts of ``DENSE``
+
+#: First and last code points of scripts without spaces between words, or with very short words:
+#: Thai to Myanmar, Hangul, Khmer, kana, and Chinese characters.
+DENSE = [(0xE00, 0x109F), (0x1100, 0x11FF), (0x1780, 0x17FF), (0x3040, 0x318F), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)]
 
 
 def _symbol_table() -> np.ndarray:
@@ -44,13 +50,17 @@ def _symbol_table() -> np.ndarray:
 
 SYMBOL_OF = _symbol_table()
 
+#: Small letters of the code points that may be capitals.
+SMALL = np.array([ord(chr(c).lower()[0]) for c in range(0x2000)], dtype=np.int32)
+
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
     """The symbol of every code point."""
     out = SYMBOL_OF[np.minimum(codes, 0x24F)]
     far = codes >= 0x250
     if far.any():
-        mark = ((codes >= 0x2000) & (codes < 0x2C00)) | ((codes >= 0x3000) & (codes < 0x3040)) | (codes >= 0x1F000)
+        mark = ((codes >= 0x2000) & (codes < 0x2C00)) | ((codes >= 0x3000) & (codes < 0x3040)) | ((codes >= 0x1F000) & (codes < 0x20000))
+        mark |= ((codes >= 0xFF00) & (codes < 0xFF21)) | ((codes >= 0xFF5B) & (codes < 0xFF66)) | (codes >= 0xE0000)
         out[far] = np.where(mark[far], 0, 61 + codes[far] % 3)
     return out
 
@@ -127,36 +137,63 @@ def _disguised(codes: np.ndarray, symbols: np.ndarray) -> list[tuple[int, str]]:
     thrice = np.zeros(len(codes) + 1, dtype=np.int64)
     thrice[3:] = np.cumsum((codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2]) & (symbols[2:] > 0))
     known = letters[end] - letters[begin]
-    strange = (known > 1) & ((odd[end] > odd[begin]) | (thrice[end] > thrice[np.minimum(begin + 2, end)]))
+    strange = (known > 0) & (end - begin > 1) & ((odd[end] > odd[begin]) | (thrice[end] > thrice[np.minimum(begin + 2, end)]))
     out = [(b, "".join(map(chr, codes[b:e].tolist()))) for b, e in zip(begin[strange].tolist(), end[strange].tolist())]
     # Runs of single letters with one character between each two.
     single = end - begin == 1
     near = single[1:] & single[:-1] & (begin[1:] - begin[:-1] == 2)
     step = np.diff(near.astype(np.int8), prepend=0, append=0)
     for a, b in zip(np.flatnonzero(step == 1).tolist(), np.flatnonzero(step == -1).tolist()):
-        if b - a >= 3:
+        if letters[end[b]] > letters[begin[a]]:
             out.append((int(begin[a]), "".join(chr(codes[begin[k]]) for k in range(a, b + 1))))
     return out
 
 
-def _stems_at(symbols: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Stems of the words at ``begin``; column i has ``STEMS[i]`` letters, or 0 if the word is shorter."""
+def _hashes(letters: np.ndarray, begin: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the letters from ``begin`` on; column i has the first ``sizes[i]``, or 0 if a 0 comes before.
+
+    A run of letters that is shorter than all ``sizes`` is hashed as a whole.
+    """
     columns, code, alive = [], np.zeros(len(begin), dtype=np.int64), np.ones(len(begin), dtype=bool)
-    for k in range(max(STEMS)):
-        s = symbols[np.minimum(begin + k, len(symbols) - 1)]
-        alive &= s > 0
-        code = code * SYMBOLS + s
-        if k + 1 in STEMS:
+    short = np.zeros(len(begin), dtype=np.int64)
+    for k in range(max(sizes)):
+        c = letters[np.minimum(begin + k, len(letters) - 1)]
+        if 0 < k < sizes[0]:
+            short = np.where(alive & (c == 0), code, short)
+        alive &= c > 0
+        code = (code + c) * 0x2545F4914F6CDD1D
+        code ^= (code >> 29) & 0x7FFFFFFFF
+        if k + 1 in sizes:
             columns.append(np.where(alive, code, 0))
+    columns[0] = np.where(short != 0, short, columns[0])
     return np.stack(columns, axis=1)
 
 
+def _stems(codes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stems begin, in order, and the stems there; 0 is none."""
+    letters = np.where(symbols > 0, np.where(codes < len(SMALL), SMALL[np.minimum(codes, len(SMALL) - 1)], codes), 0)
+    dense = np.zeros(len(codes), dtype=bool)
+    far = np.flatnonzero(codes >= DENSE[0][0])
+    for first, last in DENSE if len(far) else []:
+        dense[far] |= (codes[far] >= first) & (codes[far] <= last)
+    dense &= symbols > 0
+    spaced = np.where(dense, 0, letters)
+    begin = np.flatnonzero((spaced > 0) & (np.concatenate([[0], spaced[:-1]]) == 0))
+    found = _hashes(spaced, begin, STEMS)
+    if not dense.any():
+        return begin, found
+    at = np.flatnonzero(dense)
+    both = np.concatenate([begin, at])
+    order = np.argsort(both, kind="stable")
+    return both[order], np.concatenate([found, _hashes(np.where(dense, letters, 0), at, SEQUENCES)])[order]
+
+
 def stems(texts: list[bytes], model: LetterModel) -> list[np.ndarray]:
     """The distinct stems of every text, those of its disguised words included."""
     codes, starts = _codes(texts)
     symbols = _symbols(codes)
-    begin = np.flatnonzero((symbols > 0) & (np.concatenate([[0], symbols[:-1]]) == 0))
-    found, owner = _stems_at(symbols, begin), np.searchsorted(starts, begin, side="right") - 1
+    begin, found = _stems(codes, symbols)
+    owner = np.searchsorted(starts, begin, side="right") - 1
     cache = worker_cache().setdefault("readings", {})
     extra: dict[int, list[np.ndarray]] = {}
     for at, word in _disguised(codes, symbols):
@@ -164,14 +201,14 @@ def stems(texts: list[bytes], model: LetterModel) -> list[np.ndarray]:
         if key not in cache:
             if len(cache) > 200_000:
                 cache.clear()
-            restored = _symbols(np.array([ord(c) for c in model.read(word)] + [10]))
-            cache[key] = _stems_at(restored, np.zeros(1, dtype=np.int64)).ravel()
+            restored = np.array([ord(c) for c in model.read(word)] + [10])
+            cache[key] = _stems(restored, _symbols(restored))[1].ravel()
         extra.setdefault(int(np.searchsorted(starts, at, side="right")) - 1, []).append(cache[key])
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
     out = []
     for i in range(len(texts)):
         own = np.unique(np.concatenate([found[bounds[i] : bounds[i + 1]].ravel(), *extra.get(i, [])]))
-        out.append(own[own > 0])
+        out.append(own[own != 0])
     return out
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,20 @@ def test_scores_keep_their_meaning_with_many_labels(spark):
     many = toxicity.fit(docs, rows.select("doc_id", "toxic"))
     unknown, bad = (many.score(toxicity.stems([t], many.letters)[0]) for t in (b"harmless", b"a zorblax"))
     assert unknown == pytest.approx(1 / 6, abs=0.01) and bad > 0.9
+
+
+def test_short_words_and_other_scripts_tell(spark):
+    # Insults and harmless texts are made up for the test.
+    pairs = [("bcdfghjk", " zob ", " zab ", "zob"), ("今天气很好我们一起去公园散步", "坏蛋", "好人", "他是坏蛋吗"), ("бвгджзкл", " гадина ", " радость ", "ГАДИНА"), ("วนอากาศดมหลยงพรถ", "คนเลว", "คนใจ", "เขาเป็นคนเลวมาก")]
+    rows = []
+    for i in range(240):
+        rng, (letters, bad, good, _), toxic = random.Random(i), pairs[i % 4], int(i % 12 < 4)
+        before, after = ("".join(rng.choices(letters, k=12)) for _ in range(2))
+        rows.append((i, before + (bad if toxic else good) + after, toxic))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    score = lambda text: fitted.score(toxicity.stems([text.encode()], fitted.letters)[0])
+    unknown = score("")
+    for _, _, clean, word in pairs:
+        assert score(word) > unknown + 0.3 and score(clean) == unknown, word
+    assert score("z o b") > unknown + 0.3 and score("z0b") > unknown + 0.3
