@@ -27,8 +27,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one of smallest id, of each group of near copies."""
-    return _only(docs, ngram_join.near_duplicates(docs).where("doc_id <=> component_id"))
+    """One document, the one of smallest id, of each group of near copies.
+
+    Documents are told apart by id and text, as an id may be null or repeat.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    found = ngram_join.near_duplicates(docs.select(name.alias("doc_id"), "text")).where("doc_id <=> component_id")
+    return docs.join(found.select(F.col("doc_id").alias("_chosen")), name.eqNullSafe(F.col("_chosen")), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

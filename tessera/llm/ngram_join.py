@@ -60,15 +60,16 @@ def _counters(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _named_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the name of the ``set`` of every document."""
+    """``doc_id``, ``n_shingles``, the name of the ``set`` and the ``text_hash`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
                 sets = shingle_sets(texts, words)
-                yield pa.record_batch([rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "set"])
+                yield pa.record_batch([rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64()), rows.column("text_hash")], names=["doc_id", "n_shingles", "set", "text_hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, text_hash long")
 
 
 def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -123,8 +124,6 @@ def _compare(words: int, percent: int):
         set of every part of the group that it is linked with."""
         texts = pa.RecordBatch.from_pandas(rows[["text"]], preserve_index=False)
         rows["shingles"] = [s for _, some in slices(texts) for s in shingle_sets(some, words)]
-        # Where a doc_id repeats, its other texts came along.
-        rows = rows[[set_name(s) == name for s, name in zip(rows["shingles"], rows["set"])]]
         rows = rows.drop_duplicates("set").sort_values("set").reset_index(drop=True)
         inside, sets, tokens = rows["inside"].to_numpy(dtype=bool), rows["set"].to_numpy(), rows["shingles"].tolist()
         member = np.flatnonzero(inside)
@@ -202,9 +201,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .unionByName(grouped.select("set", F.col("group").alias("other")).join(pairs, "other").select("set", "group", "other", F.lit(True).alias("inside")))
     )
 
-    # Each set goes to its tasks as the text of one document, which is shorter than its shingles.
-    chosen = named.join(grouped.select("set"), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    texts = work.join(chosen, "set").join(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
+    # Each set goes to its tasks as one of its texts, which is shorter than its shingles. Texts
+    # are fetched by their hash, once each: a doc_id may be null or name many texts.
+    chosen = named.join(grouped.select("set"), "set").groupBy("set").agg(F.min("text_hash").alias("text_hash"))
+    once = docs.select(F.xxhash64("text").alias("text_hash"), "text").groupBy("text_hash").agg(F.first("text").alias("text"))
+    texts = work.join(chosen, "set").join(once, "text_hash").drop("text_hash")
     found = write_table(texts.groupBy("group", "other").applyInPandas(_compare(words, percent), "a long, b long, links long"), f"{run}/links")
     parts = connected_components(found.where("a != b"), "a", "b")
     counts = found.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("n_links"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import ngram_join
 from tests.test_graph import _plain
 
@@ -59,3 +60,16 @@ def test_chains_of_near_copies_in_small_and_large_groups(spark, monkeypatch, roo
 
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_near_copies_without_an_id_or_sharing_one(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words[: 100 - i], *[f"n{k}" for k in range(i)]]) for i in range(0, 30, 6)]
+    # Only the texts in the middle link the first and the last.
+    for ids in ([3, None, None, None, 4], [3, 7, 7, 7, 4]):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        got = ngram_join.near_duplicates(docs).collect()
+        assert len(got) == 5 and {r.component_id for r in got} == {3} and sorted(r.n_links for r in got) == [1, 1, 2, 2, 2]
+        assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [3]
+    nameless = spark.createDataFrame([(None, t) for t in [*texts, "another text", None]], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_copies(spark, nameless, "").count() == 3
