@@ -84,8 +84,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers as
     doubles. Queries are its rows with ``is_query``; a query is compared with all
-    rows but those of its own id. Ties go to the smaller id, and a query with
-    fewer others gets all of them. Rows with a null id or vector take no part;
+    rows but those of its own id. Each id is ranked once: if it or the query has
+    several rows, the largest of their products counts. Ties go to the smaller id,
+    and a query with fewer others gets all of them. Rows with a null id or vector take no part;
     missing last components are zero. Scores are exact up to 2**53.
     """
     spark = vectors.sparkSession
@@ -157,10 +158,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 v = {name: batch.column(name)[row].as_py() for name in ("ids", "block", "query_ids", "least", "queries")}
                 ids, names, least = np.frombuffer(v["ids"], "<i8"), np.frombuffer(v["query_ids"], "<i8"), np.frombuffer(v["least"])
                 scores = np.frombuffer(v["queries"]).reshape(len(names), dims) @ np.frombuffer(v["block"]).reshape(len(ids), dims).T
-                out = []
+                out, repeats = [], len(np.unique(ids)) < len(ids)
                 for i, name in enumerate(names):
                     at = np.flatnonzero((scores[i] >= least[i]) & (ids != name))
-                    at = at[np.lexsort((ids[at], -scores[i][at]))[:k]]
+                    at = at[np.lexsort((ids[at], -scores[i][at]))]
+                    if repeats:
+                        at = at[np.sort(np.unique(ids[at], return_index=True)[1])]
+                    at = at[:k]
                     out.append((np.full(len(at), name), ids[at], scores[i][at].astype(np.int64)))
                 yield pa.record_batch([pa.array(np.concatenate([o[c] for o in out])) for c in range(3)], names=["query_id", "vec_id", "score"])
 
@@ -170,12 +174,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         bundles = opened.withColumn("share", share).groupBy("cell", "share").applyInPandas(bundled, "cell int, query_ids binary, least binary, queries binary")
         return bundles.join(blocks, "cell").drop("cell").mapInArrow(scored, "query_id long, vec_id long, score long")
 
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    queries = index.where("is_query").select("vec_id", "vector")
-    near = write_table(search(queries.withColumn("least", F.lit(None).cast("long")), True).withColumn("rank", ranked).where(F.col("rank") <= k), f"{run}/near")
+    def leading(found: DataFrame) -> DataFrame:
+        once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return once.withColumn("rank", ranked).where(F.col("rank") <= k)
+
+    queries = index.where("is_query").select("vec_id", "vector").distinct()
+    near = write_table(leading(search(queries.withColumn("least", F.lit(None).cast("long")), True)), f"{run}/near")
     least = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
     rest = search(queries.join(least, "vec_id", "left"), False)
-    return near.drop("rank").unionByName(rest).withColumn("rank", ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return leading(near.drop("rank").unionByName(rest)).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,3 +35,19 @@ def test_clusters_ties_and_odd_vectors(spark, monkeypatch, rows):
     df = spark.createDataFrame([(i, v, 1) for i, v in data], "vec_id long, embedding array<float>, score int")
     got = vector_search.top_k(df.select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector")), F.col("vec_id") % 50 == 0)
     assert sorted(map(tuple, got.collect())) == _plain(data, 50)
+
+
+def test_repeated_rows_and_ids_with_several_vectors(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, [float(x) for x in rng.integers(-50, 50, 4)]) for i in range(60)]
+    rows += [rows[0], rows[0], rows[20], *rows[30:40], (20, [9.0, -40.0, 3.0, 30.0]), (33, [40.0, 40.0, -40.0, 1.0])]
+    want = []
+    for q in (0, 20, 40):
+        best = {}
+        for i, a in rows:
+            for j, b in rows:
+                if i == q != j:
+                    best[j] = max(best.get(j, -math.inf), sum(x * y for x, y in zip(a, b)))
+        want += [(q, r + 1, j, s) for r, (j, s) in enumerate(sorted(best.items(), key=lambda x: (-x[1], x[0]))[:10])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    assert sorted(map(tuple, vector_search.top_k(df, F.col("vec_id") % 20 == 0).collect())) == want
