@@ -18,7 +18,6 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ MODEL = "piece_bpe_32k.model"
 WORDS = re.compile("▁*[A-Za-zÀ-ÖØ-öø-ɏ]+|▁*[^▁A-Za-zÀ-ÖØ-öø-ɏ]+|▁+")
 
 #: Words and pairs of pieces remembered by a worker at a time, and the longest such word.
-REMEMBERED, WORD_CHARS = 300_000, 40
+REMEMBERED, WORD_CHARS = 500_000, 40
 
 
 class Remembered(dict):
@@ -127,13 +126,14 @@ class Encoder:
                 last[end], done = piece, end
         return last
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> bytes:
+        """Ids of ``word`` as 32-bit integers."""
         last, end, ids, out = self.last_pieces(word), len(word), self.ids, []
         while end:
             piece = last[end - 1]
             out.append(ids.get(piece) or self.fallback(piece))
             end -= len(piece)
-        return tuple(chain.from_iterable(reversed(out)))
+        return np.array([i for ids in reversed(out) for i in ids], dtype=np.int32).tobytes()
 
     def fallback(self, character: str) -> tuple[int, ...]:
         """Ids of a character outside the vocabulary: its bytes, if the model has them."""
@@ -141,8 +141,9 @@ class Encoder:
         unknown = self.library.unk_id()
         return (unknown,) if unknown in ids else ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(self.library.normalize(text)))))
+    def encode(self, text: str) -> np.ndarray:
+        words = self.words.findall(self.library.normalize(text))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
 
 def encoder(model: bytes) -> Encoder:
@@ -168,7 +169,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         encode = encoder(model.value).encode
         for batch in batches:
             for rows, texts in slices(batch, most=1_000_000):
-                ids = [np.array(encode(t.decode()), dtype=np.int32) for t in texts]
+                ids = [encode(t.decode()) for t in texts]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch([rows.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=["doc_id", "ids"])
 

@@ -18,11 +18,11 @@ def test_ids_are_those_of_the_library(encoder):
     parts = ["the", "don't", " ", "   ", "\n", "é", "漢字", "123", "!?", "▁", "a" * 20, "😀", "\t", "<s>", "<0x0A>", "\x00", "²", "ation", "执", "=====", " " * 40]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(0, 30)))
-        assert encoder.encode(text) == encoder.library.encode(text)
+        assert encoder.encode(text).tolist() == encoder.library.encode(text)
         text = "".join(chr(rng.randrange(32, rng.choice([127, 0x3000]))) for _ in range(40))
-        assert encoder.encode(text) == encoder.library.encode(text)
+        assert encoder.encode(text).tolist() == encoder.library.encode(text)
     for text in ("ab" * 50_000, "ﷺ" * 1000, " " * 777):
-        assert encoder.encode(text) == encoder.library.encode(text)
+        assert encoder.encode(text).tolist() == encoder.library.encode(text)
 
 
 def test_pairs_are_judged_as_merging_does(encoder):
@@ -35,7 +35,7 @@ def test_pairs_are_judged_as_merging_does(encoder):
 def test_forgetting_changes_nothing(encoder, monkeypatch):
     monkeypatch.setattr(piece_bpe, "REMEMBERED", 5)
     text = "some words, and some more of these words: нет, 漢 123"
-    assert encoder.encode(text) == encoder.library.encode(text)
+    assert encoder.encode(text).tolist() == encoder.library.encode(text)
 
 
 def test_documents_of_all_kinds(spark, encoder, odd):
