@@ -17,14 +17,14 @@ import hashlib
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.worker import slices, worker_cache
+from tessera.llm.worker import Remembered, slices, worker_cache
 from tessera.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -32,25 +32,6 @@ MODEL = "piece_bpe_32k.model"
 #: Latin letters or other characters with the spaces before them; spaces are written as "▁".
 WORDS = re.compile("▁*[A-Za-zÀ-ÖØ-öø-ɏ]+|▁*[^▁A-Za-zÀ-ÖØ-öø-ɏ]+|▁+")
 
-#: Words and pairs of pieces remembered by a worker at a time, and the longest such word.
-REMEMBERED, WORD_CHARS = 500_000, 40
-
-
-class Remembered(dict):
-    """Results of a function, computed once while they are remembered."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key):
-        result = self.function(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(key) <= WORD_CHARS:
-            self[key] = result
-        return result
-
 
 class Encoder:
     """Ids of texts by a BPE model without user-defined symbols."""

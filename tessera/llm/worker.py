@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
 
+REMEMBERED, WORD_SIZE = 500_000, 40
+
+
 def worker_cache() -> dict:
     """A dictionary that lives as long as the Python worker, across tasks.
 
@@ -19,6 +22,25 @@ def worker_cache() -> dict:
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
 
 
+class Remembered(dict):
+    """Results of a function of words, computed once while they are remembered.
+
+    At most ``REMEMBERED`` results of words of up to ``WORD_SIZE`` characters are kept at a time.
+    """
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word):
+        result = self.function(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= WORD_SIZE:
+            self[word] = result
+        return result
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", most: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cuts a batch into row ranges of about ``most`` bytes of text, so that
     memory depends on neither the batch size nor the length of most texts.

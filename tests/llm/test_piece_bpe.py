@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tessera.llm import piece_bpe
+from tessera.llm import piece_bpe, worker
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_pairs_are_judged_as_merging_does(encoder):
 
 
 def test_forgetting_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(piece_bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(worker, "REMEMBERED", 5)
     text = "some words, and some more of these words: нет, 漢 123"
     assert encoder.encode(text).tolist() == encoder.library.encode(text)
 
