@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators import interactions as inter
 from tessera.operators import ranking
 from tessera.operators import recommend as rec
+from tessera.operators import related
 from tessera.operators.sampling import split_parts
 from tessera.sources import plays as src
 from tessera.tables import new_run_dir, read_table, write_table
@@ -106,6 +107,11 @@ def top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return inter.top_items(inter.item_popularity(_canonical(spark, base_dir)), _names(spark, base_dir), 20)
 
 
+def similar_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten items whose listeners overlap most with those of each canonical item."""
+    return related.similar_items(_canonical(spark, base_dir))
+
+
 def split_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical interactions with part ``train`` (90%) or ``test`` (10%)."""
     return split_interactions_of(_canonical(spark, base_dir))
@@ -374,3 +380,13 @@ neg_scored AS (SELECT g.user_id, CAST(coalesce(t.total, 0) AS DOUBLE) AS score
 auc AS (SELECT p.user_id, avg(CASE WHEN p.score > q.score THEN 1.0 ELSE 0.0 END) AS auc
         FROM pos_scored p JOIN neg_scored q USING (user_id) GROUP BY p.user_id)
 SELECT avg(auc) AS mean_auc, CAST(count(*) AS BIGINT) AS users FROM auc"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH l AS (SELECT DISTINCT user_id, item_id FROM ({INGEST_INTERACTIONS_SQL})),
+n AS (SELECT item_id, count(*) AS n FROM l GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT p.*, common / (n.n + m.n - common) AS similarity FROM p JOIN n USING (item_id) JOIN n m ON m.item_id = similar_item_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS INTEGER) AS rank,
+       similar_item_id, common, similarity
+FROM s QUALIFY rank <= 10"""
