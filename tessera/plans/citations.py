@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import revisions
 from tessera.operators import topics as ops
 from tessera.sources.citations import read_xml_records as cut_records
 from tessera.tables import new_run_dir, read_table, write_table
@@ -49,6 +50,24 @@ def topic_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.topic_trend(ops.major_topics(records.withColumn("year", year)))
 
 
+def topic_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Major topics that occur together more often than by chance, with the groups they form."""
+    return ops.topic_network(ops.major_topics(_records(spark, base_dir)))
+
+
+def current_citations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivered files, with revisions and withdrawals, into one row per citation.
+
+    Writes the citations to ``out_dir/current`` and the records that can't be read,
+    with their path, to ``out_dir/set_aside`` (in a fresh run folder when not given).
+    """
+    out_dir = out_dir or new_run_dir(spark, "current_citations")
+    files = read_table(spark, base_dir, "citation_deliveries").select("path", "content")
+    changes = write_table(revisions.read_changes(files), f"{out_dir}/changes")
+    write_table(revisions.set_aside(changes), f"{out_dir}/set_aside")
+    return write_table(revisions.current(revisions.last_changes(changes)), f"{out_dir}/current")
+
+
 READ_XML_RECORDS_SQL = """
 WITH f AS (SELECT path, string_split(content, '</MedlineCitation>') AS chunks FROM citation_files),
 b AS (SELECT path, chunks[1:len(chunks) - 1] AS body FROM f),
