@@ -17,7 +17,9 @@ from tessera.functions import malformed_line
 from tessera.sources import cover as cover_src
 from tessera.sources import pairs as pair_src
 from tessera.sources import plays as play_src
+from tessera.sources.citations import END_TAG, START_TAG
 from tessera.sources.connections import FEATURES as CONNECTION_FEATURES
+from tessera.tables import new_run_dir, write_table
 
 
 def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
@@ -43,6 +45,36 @@ def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
+def read_xml_record_files(spark: SparkSession, path: str, start_tag: str = START_TAG, end_tag: str = END_TAG) -> DataFrame:
+    """``(path, xml)``: records cut as by ``read_xml_records``, large files in several pieces at once.
+
+    Spark reads a file up to each end tag, wherever it cuts the file, so a record may be
+    longer than a piece. The records are written to the shared folder first, as only
+    the whole file tells whether its last record ends; a start tag without an end tag
+    fails the job. Folders named ``column=value`` add their columns.
+    """
+    chunks = spark.read.text(path, lineSep=end_tag)
+    folders = [c for c in chunks.columns if c not in ("path", "value")]
+    begin = F.locate(start_tag, F.col("value"))
+    cut = chunks.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.struct(F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.octet_length("value").cast("bigint").alias("bytes"),
+        F.when(begin > 0, F.concat(F.substr("value", begin), F.lit(end_tag))).alias("xml"),
+        *folders,
+    )
+    written = write_table(cut, f"{new_run_dir(spark, 'xml-records')}/chunks")
+    files = written.groupBy("path").agg(
+        F.max_by(F.col("xml").isNotNull(), "place").alias("begun"),
+        (F.sum("bytes") + F.count("*") * len(end_tag.encode()) > F.max("size")).alias("open"),
+    )
+    truncated = files.where("begun AND open").select("path").first()
+    if truncated:
+        raise ValueError(f"truncated record in {truncated.path}")
+    return written.where("xml IS NOT NULL").select("path", "xml", *folders)
+
+
 def read_pair_files(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
     """Typed pairs from comma-separated pair files (see ``parse_pairs``)."""
     return pair_src.parse_pairs(read_lines(spark, path, line_numbers))

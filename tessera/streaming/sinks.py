@@ -62,11 +62,40 @@ def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
         raise
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def since_snapshot(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the last whole snapshot and of the batches after it, with their
+    ``batch_id``; only those of batches before ``before`` if given."""
+    schema = f"{schema}, batch_id bigint"
+    rows = read_appended(spark, table_dir, schema)
+    rows = rows if before is None else rows.where(F.col("batch_id") < before)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    # A snapshot is written before the next batch is, so it is whole once that is there.
+    snapshots = read_appended(spark, f"{table_dir.rstrip('/')}_snapshots", schema).where(F.col("batch_id") < F.lit(newest))
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    return rows if last is None else snapshots.where(F.col("batch_id") == last).unionByName(rows.where(F.col("batch_id") > last))
+
+
+def snapshot_writer(
+    table_dir: str, merged: Callable[[SparkSession, int], DataFrame], every: int = 20
+) -> Callable[[DataFrame, int], None]:
+    """A ``batch_writer`` that before every ``every``-th batch writes what
+    ``merged(spark, batch_id)`` makes of the batches before it, so that reading
+    costs one snapshot and at most ``every`` batches however long the stream runs."""
+    write = batch_writer(table_dir)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % every == 0:
+            batch_writer(f"{table_dir.rstrip('/')}_snapshots")(merged(batch.sparkSession, batch_id), batch_id - 1)
+        write(batch, batch_id)
+
+    return write_both
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """For a running aggregate written in update mode: each key's row from the
     latest batch that changed it."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in cols if c not in keys]
-    rows = read_appended(spark, table_dir, f"{schema}, batch_id bigint")
+    rows = since_snapshot(spark, table_dir, schema, before)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

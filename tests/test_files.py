@@ -119,3 +119,31 @@ def test_a_malformed_line_without_number_is_named(spark, scratch):
     _write(os.path.join(scratch, "m", "a.txt"), "1 2 3\n1 2 x\n")
     with pytest.raises(Exception, match=r"malformed play line .*a\.txt: 1 2 x"):
         files.read_interaction_files(spark, os.path.join(scratch, "m")).collect()
+
+
+@pytest.mark.parametrize("piece", ["1000000", "150"])
+def test_xml_records_across_pieces(spark, scratch, piece):
+    # made-up records: with line breaks, other letters, longer than a piece, and one without attributes
+    start, end = "<MedlineCitation ", "</MedlineCitation>"
+    records = [f"{start}n='{i}'>{'é漢' * (i % 40)}\r\n{end}" for i in range(200)]
+    texts = {
+        "a.xml": "<?xml?>\n<MedlineCitationSet>" + "\n".join(records) + "</MedlineCitationSet>\n",
+        "b.xml": "<MedlineCitation>" + end + records[7] + records[7],
+        "c.xml": "<MedlineCitationSet/>",
+        "d.xml": "",
+        "e.xml": "﻿" + records[3],
+    }
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    try:
+        got = files.read_xml_record_files(spark, scratch).collect()
+        want = [("a.xml", r) for r in records] + [("b.xml", records[7])] * 2 + [("e.xml", records[3])]
+        assert sorted((os.path.basename(r.path), r.xml) for r in got) == sorted(want)
+        with open(os.path.join(scratch, "f.xml"), "w", encoding="utf-8") as f:
+            f.write(records[0] + start + "n='cut'>")
+        with pytest.raises(ValueError, match="f.xml"):
+            files.read_xml_record_files(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -2,9 +2,11 @@ import itertools
 import os
 import re
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 from tessera.operators import revisions
 from tessera.plans import citations
+from tessera.streaming import jobs, sinks
 
 
 def _plain(files):
@@ -69,3 +71,18 @@ def test_any_order_and_batches_give_the_same(spark):
         assert sorted(map(tuple, revisions.current(state).collect())) == want
     faults = revisions.set_aside(revisions.read_changes(df["a"].unionByName(df["c"]))).collect()
     assert sorted((r.path, r.fault[:8]) for r in faults) == [("a", "not well"), ("c", "no PMID"), ("c", "no end t")]
+
+
+def test_topic_numbers_follow_late_files_across_restarts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "snapshot_writer", lambda *a: sinks.snapshot_writer(*a, every=2))
+    landing, table, checkpoint = (f"{scratch}/{d}" for d in ("landing", "table", "checkpoint"))
+    more = [("f", f"{_record(5, 'two')}{_record(6, 'two')}"), ("g", "<DeleteCitation><PMID>6</PMID></DeleteCitation>")]
+    arrived = {}
+    for name in "gcafbed":
+        arrived[name] = dict(FILES + more)[name]
+        spark.createDataFrame([(name, None, arrived[name])], jobs.CITATION_FILES).coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.current_topics(spark, landing, table, checkpoint)
+        files = spark.createDataFrame(list(arrived.items()), "path string, content string")
+        now = revisions.current(revisions.last_changes(revisions.read_changes(files))).collect()
+        assert {r.topic: r.citations for r in got.collect()} == dict(Counter(t for r in now for t in set(r.topics)))
+    assert sorted(r.path for r in spark.read.parquet(f"{table}/set_aside").collect()) == ["a", "c", "c"]

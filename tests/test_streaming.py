@@ -96,3 +96,15 @@ def test_citation_stream_takes_late_files(spark, scratch):
     out = jobs.citation_topics(spark, landing, table, ckpt)
     got = sorted((r.path, r.record_no, list(r.topics)) for r in out.collect())
     assert got == [("f1.xml", 1, ["A"]), ("f2.xml", 1, ["B"]), ("f2.xml", 2, ["D"]), ("f3.xml", 1, ["C"])]
+
+
+def test_snapshots_change_no_totals(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, d) for d in ("landing", "counts", "ckpt"))
+    want = {}
+    sink = sinks.snapshot_writer(table, lambda s, before: sinks.read_latest(s, table, "label string, rows bigint", ["label"], before), every=2)
+    for i in range(7):
+        label = "ab"[i % 2]
+        want[label] = i
+        sink(spark.createDataFrame([(label, i)], "label string, rows bigint"), i)
+        assert {r.label: r["rows"] for r in sinks.read_latest(spark, table, "label string, rows bigint", ["label"]).collect()} == want
+    assert {r.batch_id for r in sinks.since_snapshot(spark, table, "label string, rows bigint").collect()} == {5, 6}
