@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classify as clf
 from tessera.operators import metrics
+from tessera.operators.importance import feature_importance
 from tessera.operators.sampling import split_parts
 from tessera.sources import cover as src
 from tessera.tables import new_run_dir, read_table, write_table
@@ -189,6 +190,13 @@ def forest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(pred, f"{run_dir}/test_predictions")
 
 
+def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test accuracy that the forest loses when one feature's values are exchanged among rows."""
+    ex, model = _forest(spark, base_dir, new_run_dir(spark, "forest_feature_importance"))
+    test = clf.as_array(_part(ex, "test").select("row_id", "label", "features"))
+    return feature_importance(lambda rows: clf.predict_vote(model, rows), test, src.COLLAPSED_FEATURES, SEED)
+
+
 def forest_tree_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per test row: the forest's vote and the share of its trees agreeing,
     to see where the forest is unsure."""

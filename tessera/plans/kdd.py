@@ -9,8 +9,9 @@ only used to see how they fall into clusters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import cluster
+from tessera.operators import anomaly, cluster
 from tessera.operators.profiling import frequent_values, value_counts
 from tessera.sources import connections as src
 from tessera.tables import new_run_dir, read_table, write_table
@@ -88,6 +89,14 @@ def cluster_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster.cluster_label_counts(cluster.assign_clusters(data, cs))
 
 
+def connection_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 connections farthest from usual traffic, by scaled numbers and categories."""
+    categories = ["c1", "c2", "c3"]
+    rows = src.checked(read_table(spark, base_dir, "net_connections")).select("label", *categories, *src.FEATURES)
+    far = anomaly.farthest_rows(rows, anomaly.coordinates(rows, src.FEATURES, categories), seed=SEED)
+    return far.select("rank", "distance", "cluster", "label", *categories, F.array(*src.FEATURES).alias("features"))
+
+
 def kdd_cluster_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clustering study: label counts, a saved 2-means model with its
     centroids and cluster-label counts, and the k sweep; returns the

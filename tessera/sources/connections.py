@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 FEATURES = ["f0"] + [f"f{i}" for i in range(4, 41)]
 
 
-def labeled_mixed(rows: DataFrame) -> DataFrame:
-    """``(label, features)`` with the 38 numbers in column order; a missing
-    or non-finite feature fails the job."""
+def checked(rows: DataFrame) -> DataFrame:
+    """``rows`` with the 38 numbers as doubles; a missing or non-finite one fails the job."""
     ok = F.lit(True)
     for c in FEATURES:
         ok = ok & F.coalesce(F.abs(F.col(c)) < float("inf"), F.lit(False))
-    checked = rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing or non-finite feature"))))
-    return checked.select("label", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
+    kept = rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing or non-finite feature"))))
+    return kept.withColumns({c: F.col(c).cast("double") for c in FEATURES})
+
+
+def labeled_mixed(rows: DataFrame) -> DataFrame:
+    """``(label, features)`` with the 38 numbers (see ``checked``) in column order."""
+    return checked(rows).select("label", F.array(*FEATURES).alias("features"))

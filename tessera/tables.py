@@ -76,14 +76,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def persist_ordered(df: DataFrame, partitions: int = 32) -> DataFrame:
+def persist_ordered(df: DataFrame, partition_rows: int = 250_000) -> DataFrame:
     """``df`` persisted in an order and partitions that only its rows decide.
 
     Learners sample by partition and row order. Rows are dealt out and sorted by
     a hash of all their columns, so the same rows and seed give the same model
-    on any number of cores and from any files. ``partitions`` is a setting of the
-    job: raise it for large inputs. The caller unpersists the result.
+    on any number of cores and from any files. There are at least 8 partitions, and
+    one for every ``partition_rows`` rows. The caller unpersists the result.
     """
+    partitions = max(8, df.count() // partition_rows)
     key = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     ordered = df.withColumn("_key", key).repartition(partitions, "_key").sortWithinPartitions("_key").drop("_key").persist()
     ordered.count()
