@@ -30,6 +30,9 @@ from tessera.tables import new_run_dir, read_table, write_table
 #: Letters that a look-alike may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
+#: Bytes of text read at once; reading takes about eighty times as much memory.
+SLICE = 500_000
+
 SYMBOLS = 64  # 0: no letter; 1-26: a-z; 27-59: other Latin letters; 60-63: letters of other scripts
 STEMS = (4, 5, 6, 7, 8, 10)  # letters of a stem; shorter words are stems as a whole
 SEQUENCES = (1, 2, 3, 4, 5, 6)  # characters of a stem in the scripts of ``DENSE``
@@ -110,7 +113,7 @@ def letter_model(docs: DataFrame) -> LetterModel:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, dtype=np.int64)
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, most=SLICE):
                 s = _symbols(_codes(texts)[0])
                 total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=len(total))
         at = np.flatnonzero(total)
@@ -234,12 +237,12 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.prior + np.sort(hit)[-3:].sum())))
 
 
-def fit(docs: DataFrame, labels: DataFrame, impure: float = 0.06, least: float = 1.5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, impure: float = 0.06, least: float = 1.5, most: int = 20_000) -> ToxicityModel:
     """Fits the classifier from rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    All labelled documents are used, but only one of those that look like
-    copies. So the classes keep their true shares, and scores mean the same for
-    any number of labels. A stem's weight is its log odds ratio between the
+    At most ``most`` labelled ids are used, drawn from both classes alike by a hash
+    of the id, and only one of the documents that look like copies. So the classes
+    keep their true shares, and scores mean the same for any number of labels. A stem's weight is its log odds ratio between the
     classes less its standard error. Stems don't count if they have more than
     ``impure`` clean documents for each toxic one, if they are too rare to be no
     chance, or with a weight under ``least``.
@@ -247,16 +250,17 @@ def fit(docs: DataFrame, labels: DataFrame, impure: float = 0.06, least: float =
     run_dir = new_run_dir(docs.sparkSession, "toxicity")
     letters = letter_model(docs)
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = write_table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), f"{run_dir}/labels")
     shared = docs.sparkSession.sparkContext.broadcast(letters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, most=SLICE):
                 own = stems(texts, shared.value)
                 look = [_look(o) for o in own]
                 yield pa.record_batch([rows.column("toxic"), pa.array(look), pa.array([o.tolist() for o in own], pa.list_(pa.int64()))], names=["toxic", "look", "stems"])
 
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").drop("doc_id")
     read = write_table(labelled.mapInArrow(run, "toxic int, look long, stems array<long>"), f"{run_dir}/stems").dropDuplicates(["look", "toxic"])
     totals = {r.toxic: r["count"] for r in read.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
@@ -281,7 +285,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, most=SLICE):
                 scores = [shared.value.score(own) for own in stems(texts, shared.value.letters)]
                 yield pa.record_batch([rows.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
@@ -294,7 +298,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, most=SLICE):
                 clean = [shared.value.score(own) < threshold for own in stems(texts, shared.value.letters)]
                 yield rows.filter(pa.array(clean, pa.bool_()))
 
