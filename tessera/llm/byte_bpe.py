@@ -92,7 +92,7 @@ def decode_tree(ids: np.ndarray, pieces: list[bytes], leaf: int = 65_536) -> byt
     return decode_tree(ids[:middle], pieces, leaf) + decode_tree(ids[middle:], pieces, leaf)
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, with_bytes: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every document.
 
     ``ids`` are little-endian unsigned 32-bit integers in a binary value. Ids
@@ -100,6 +100,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     text are ordinary text. A null text is empty and has no ids. Rows are kept
     as they are, repeated or with a null doc_id; other columns are not read.
     ``rank_file`` is read once on the driver and shipped to the tasks.
+    ``with_bytes`` adds what ``decode_documents`` does, in the same Python workers.
     """
     with open(rank_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -109,13 +110,13 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for rows, texts in slices(batch):
                 ids = [np.array(encode_tree(t.decode(), encode, pieces), dtype="<u4") for t in texts]
-                yield pa.record_batch(
-                    [rows.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
-                    names=["doc_id", "n_tokens", "ids"],
-                )
+                columns = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(i) for i in ids], pa.int64()), "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+                if with_bytes:
+                    columns["bytes"] = pa.array([decode_tree(i, pieces) for i in ids], pa.binary())
+                yield pa.record_batch(list(columns.values()), names=list(columns))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary" + ", bytes binary" * with_bytes)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

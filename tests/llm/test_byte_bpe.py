@@ -31,6 +31,7 @@ def test_documents_of_all_kinds(spark, codec, odd):
     df = spark.createDataFrame([(None if i == 2 else i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     rows = byte_bpe.decode_documents(byte_bpe.encode_documents(df, path), path).collect()
     assert sorted(bytes(r.bytes).decode() for r in rows) == sorted(t or "" for t in texts)
+    assert sorted(map(repr, byte_bpe.encode_documents(df, path, with_bytes=True).collect())) == sorted(map(repr, rows))
     assert byte_bpe.encode_documents(df.limit(0), path).count() == 0
     source = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).collect()}
     got = byte_bpe.token_digests(spark, odd).collect()
