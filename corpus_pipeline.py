@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    decoded = byte_bpe.encode_documents(docs, ranks, with_bytes=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.col("bytes").cast("string").alias("text"))
 
 
