@@ -33,7 +33,7 @@ def strip_control(c: Column) -> Column:
     ``trim`` removes only spaces; names may also be padded with tabs and other
     control characters.
     """
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def first_hot_position(cols: list[str]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import linkage as lk
 from tessera.operators import profiling as prof
+from tessera.operators.unlabelled import match_without_labels
 from tessera.sources import pairs as src
 from tessera.tables import new_run_dir, read_table, write_table
 
@@ -87,6 +88,17 @@ def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.score_histogram(lk.match_scores(_pairs(spark, base_dir)))
 
 
+def link_without_flags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs that match by their scores alone, learned without match flags.
+
+    The learned share of matches and agreement probabilities are written to ``out_dir/learned``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "link_without_flags")
+    scored, learned = match_without_labels(_pairs(spark, base_dir), src.SCORE_COLUMNS)
+    write_table(learned.coalesce(1), f"{out_dir}/learned")
+    return scored.where("probability >= 0.5").select("path", "line_no", "id_1", "id_2", "probability")
+
+
 def resolve_entities(spark: SparkSession, base_dir: str, cutoff: float = 4.0) -> DataFrame:
     """Records joined into entities by their match scores, directly or through
     chains of other records. The lines are parsed once, into a written table."""

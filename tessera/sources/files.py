@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> Da
         folders = [c for c in df.columns if c not in ("path", "line_no", "value")]
         return df.select(F.col("_metadata.file_path").alias("path"), F.lit(None).cast("bigint").alias("line_no"), "value", *folders)
     whole = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n", -1))
     lines = whole.select("path", F.posexplode(parts).alias("pos", "value"))
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")

@@ -21,7 +21,7 @@ HEADER_MARKER = "id_1"
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _SCORE = rf"(?:{_NUMBER}|\?|NaN)?"
-LINE_PATTERN = rf"^[0-9]{{1,19}},[0-9]{{1,19}}(?:,{_SCORE}){{9}},(?i:true|false)\z"
+LINE_PATTERN = rf"^[0-9]+,[0-9]+(?:,{_SCORE}){{9}},(?i:true|false)\z"
 """A valid pair line: two unsigned integer ids, nine scores (a number, ``?``,
 ``NaN`` or nothing) and a true/false flag in any case."""
 _MISSING = ["?", "", "NaN"]
@@ -37,10 +37,10 @@ def valid_line(value: F.Column) -> F.Column:
 
     It reads the raw line only, so when Spark pushes the check below the
     parsing projection it still costs one regular-expression match per line.
-    Ids of up to 18 digits always fit; only a 19-digit id is range-checked.
+    Ids of up to 18 digits always fit; only longer ones are range-checked.
     """
     first, second = F.split_part(value, F.lit(","), F.lit(1)), F.split_part(value, F.lit(","), F.lit(2))
-    long_id = value.rlike(r"^(?:[0-9]{19},|[0-9]+,[0-9]{19},)")
+    long_id = value.rlike(r"^(?:[0-9]{19}|[0-9]+,[0-9]{19})")
     fits = first.try_cast("bigint").isNotNull() & second.try_cast("bigint").isNotNull()
     return F.coalesce(value.rlike(LINE_PATTERN) & F.when(long_id, fits).otherwise(F.lit(True)), F.lit(False))
 
@@ -78,7 +78,7 @@ def line_fault(value: F.Column) -> F.Column:
         .when(~F.forall(F.slice(fields, 3, len(SCORE_COLUMNS)), lambda s: s.rlike(rf"^{_SCORE}\z")), "score")
         .when(~F.get(fields, len(SCORE_COLUMNS) + 2).rlike(r"^(?i:true|false)\z"), "flag")
     )
-    return F.when(~valid_line(value), fault)
+    return F.when(~valid_line(value), F.coalesce(fault, F.lit("fields")))
 
 
 def sort_out_pairs(lines: DataFrame, marker: str = HEADER_MARKER) -> tuple[DataFrame, DataFrame]:

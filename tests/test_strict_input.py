@@ -5,8 +5,9 @@ import pytest
 from tessera.operators import cluster
 from tessera.operators.topics import major_topics
 from tessera.sources.connections import FEATURES, labeled_mixed
-from tessera.sources.pairs import parse_pairs
-from tessera.sources.plays import parse_aliases
+from tessera.sources.files import read_lines
+from tessera.sources.pairs import parse_pairs, sort_out_pairs
+from tessera.sources.plays import parse_aliases, parse_item_names
 
 
 @pytest.mark.parametrize("end", ["\r", "\n", "\u2028"])
@@ -38,3 +39,20 @@ def test_clusters_do_not_depend_on_the_layout(spark):
     scores = [cluster.clustering_score(df.repartition(n), 7, 3)[0] for n in (1, 5)]
     assert scores[0] == pytest.approx(scores[1], rel=1e-12)
     assert cluster.sweep_k(df.repartition(3), (7,), 3).first().score == pytest.approx(scores[0], rel=1e-12)
+
+
+def test_zero_padded_ids_beyond_nineteen_digits(spark):
+    # made-up lines: the first id has 23 digits, and fits 64 bits only in the first line
+    rest = ",7" + ",1" * 9 + ",TRUE"
+    good, bad = "0" * 21 + "12" + rest, "1" * 23 + rest
+    assert parse_pairs(spark.createDataFrame([("a", 1, good)], "path string, line_no long, value string")).first().id_1 == 12
+    pairs, faults = sort_out_pairs(spark.createDataFrame([("a", 1, good), ("a", 2, bad)], "path string, line_no long, value string"))
+    assert [r.line_no for r in pairs.collect()] == [1] and [(r.line_no, r.fault) for r in faults.collect()] == [(2, "id")]
+
+
+def test_only_the_last_line_end_ends_a_text(spark, scratch):
+    names = parse_item_names(spark.createDataFrame([(1, "5\t abc \u0085")], "line_no long, value string"))
+    assert names.first().name == "abc \u0085"
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write("a\n\n")
+    assert [r.value for r in read_lines(spark, scratch, line_numbers=True).orderBy("line_no").collect()] == ["a", ""]
