@@ -1,11 +1,11 @@
-"""Personal data in texts, and the words near it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 Addresses, card and phone numbers are found by their form. A word can disclose
-them too: where a rare surname or project name mostly occurs beside one e-mail
+them too: where a rare surname or project name mostly occurs together with one e-mail
 address, removing the address alone protects nobody. How strongly a word reveals
-an entity is estimated from all documents: the share of the documents with
-the word in which it stands near that entity, and the bits of information it
-gives about it. Words beyond both thresholds are generalised with the entity.
+an entity is estimated from all texts: the share of the texts with the word that
+also have the entity, and the bits of information it gives about it. Words
+beyond both thresholds are generalised wherever they stand.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TERM = r"\p{L}{3,}+"
-
-#: Characters before and after an entity whose words may give it away.
-REACH = 80
 
 
 def _digits(text: Column) -> Column:
@@ -56,58 +52,60 @@ def find_personal_data(text: Column) -> Column:
     )
 
 
-def _words_near(found: DataFrame) -> DataFrame:
-    """``row``, ``entity``, ``term``, ``start`` and ``stop`` for each word near an entity."""
-    near = found.select("row", F.explode("near").alias("n")).select("row", F.xxhash64(F.lower("n.found")).alias("entity"), "n.*")
-    # A word cut by the edge of the reach is left out.
-    before = F.filter(matches(F.col("before"), "term", TERM), lambda w: (w["start"] > 0) | (F.col("start") <= REACH))
-    after = F.filter(matches(F.col("after"), "term", TERM), lambda w: w["stop"] < REACH)
-    place = lambda at: lambda w: F.struct(F.lower(w["found"]).alias("term"), (at + w["start"]).alias("start"), (at + w["stop"]).alias("stop"))
-    words = F.concat(F.transform(before, place(F.col("start") - F.length("before"))), F.transform(after, place(F.col("stop"))))
-    return near.select("row", "entity", F.explode(words).alias("w")).select("row", "entity", "w.*")
+def _counted(once: DataFrame, least_docs: int, most_docs: float) -> DataFrame:
+    """``term``, ``entity`` and ``n``: texts with the word and the entity, or, where
+    ``entity`` is null, with the word at all.
+
+    Entities in too few texts, or in so many that no word can tell much about
+    them, are left out before any word is counted with them.
+    """
+    mentions = once.select("text_hash", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["found"]))))).alias("entity"))
+    protected = mentions.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n").between(least_docs, most_docs)).select("entity")
+    by_text = mentions.join(protected, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
+    none = F.array(F.lit(None).cast("bigint"))
+    together = once.join(by_text, "text_hash", "left").select(
+        F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"), F.concat(none, F.coalesce("entities", F.array().cast("array<bigint>"))).alias("entities")
+    )
+    return together.select("term", F.explode("entities").alias("entity")).groupBy("term", "entity").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
 
 
 def personal_data(docs: DataFrame, least_docs: int = 3, share: float = 0.5, bits: float = 3.0) -> DataFrame:
     """``doc_id``, ``row`` and ``spans`` of every document.
 
-    A word within ``REACH`` characters of an entity is a ``term`` span if it
-    stands near that entity in at least ``least_docs`` documents, these are at
-    least ``share`` of all documents with the word, and it tells ``bits`` bits
-    about the entity. ``row`` names a document by its id and text. A null text
+    A word is a ``term`` span wherever it stands, also in documents without the
+    entity, if at least ``least_docs`` different texts have it together with one
+    entity, these are at least ``share`` of all texts with the word, and it tells
+    ``bits`` bits about the entity. Copies of a text count once. Words inside an
+    entity belong to it. ``row`` names a document by its id and text. A null text
     is empty; rows are kept as they are, repeated or with a null doc_id; other
     columns are not read.
     """
     run = new_run_dir(docs.sparkSession, "pii")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = F.lit(REACH).cast("bigint")
-    near = F.transform(
-        "spans",
-        lambda s: F.struct(
-            s["found"].alias("found"),
-            s["start"].alias("start"),
-            s["stop"].alias("stop"),
-            F.substring("text", F.greatest(F.lit(1), s["start"] - size + 1).cast("int"), F.least(size, s["start"]).cast("int")).alias("before"),
-            F.substring("text", (s["stop"] + 1).cast("int"), F.lit(REACH)).alias("after"),
-        ),
-    )
-    found = texts.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), find_personal_data(F.col("text")).alias("spans"))
-    found = write_table(found.select("doc_id", "row", "spans", near.alias("near")), f"{run}/found")
-
-    words = write_table(_words_near(found), f"{run}/near")
-    total = max(1, found.count())
-    pairs = words.select("entity", "term", "row").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_docs)
-    entities = words.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # Words of each document once; tasks add up before anything is moved.
-    every = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    frequency = every.groupBy("term").agg(F.count("*").alias("with_term"))
-    told = pairs.join(entities, "entity").join(frequency, "term")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    words = F.filter(F.array_distinct(F.split(F.regexp_replace("text", EMAIL, " "), r"\P{L}+")), lambda w: F.length(w) >= 3)
+    found = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text_hash", find_personal_data(F.col("text")).alias("spans"), words.alias("words"))
+    found = write_table(found, f"{run}/found")
+
+    total = max(1, found.select("text_hash").distinct().count())
+    once = found.select("text_hash", "spans", "words").dropDuplicates(["text_hash"])
+    counted = write_table(_counted(once, least_docs, total / 2**bits), f"{run}/counted")
+    with_term = counted.where("entity IS NULL").select("term", F.col("n").alias("with_term"))
+    pairs = counted.where("entity IS NOT NULL").withColumnRenamed("n", "both")
+    with_entity = found.select("text_hash", F.explode("spans.found").alias("found")).select("text_hash", F.xxhash64(F.lower("found")).alias("entity"))
+    with_entity = with_entity.distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    told = pairs.join(with_term, "term").where(F.col("both") >= share * F.col("with_term")).join(with_entity, "entity")
     surprise = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_term")))
-    telling = told.where((F.col("both") >= share * F.col("with_term")) & (surprise >= bits)).select("entity", "term")
-
-    terms = words.join(telling, ["entity", "term"]).select("row", "start", "stop", "term").distinct()
-    one = F.struct(F.lit("term").alias("kind"), "start", "stop", F.col("term").alias("found"), F.col("term").alias("part"))
-    by_row = terms.groupBy("row").agg(F.collect_list(one).alias("terms"))
-    return found.join(by_row, "row", "left").select("doc_id", "row", F.concat("spans", F.coalesce("terms", F.array().cast(SPAN))).alias("spans"))
+    telling = write_table(told.where(surprise >= bits).select("term").distinct(), f"{run}/telling")
+
+    # Only texts with such words are searched for their places.
+    said = found.select("text_hash", F.explode("words").alias("word")).join(telling, F.lower("word") == F.col("term"), "left_semi")
+    said = write_table(said.groupBy("text_hash").agg(F.collect_set("word").alias("said")), f"{run}/said")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("said", "|"), F.lit(r")(?!\p{L})"))
+    placed = texts.join(said, "text_hash").select("text_hash", matches(F.col("text"), "term", pattern).alias("terms"))
+    placed = write_table(placed.dropDuplicates(["text_hash"]), f"{run}/terms")
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] <= t["start"]) & (t["stop"] <= s["stop"])))
+    return found.join(placed, "text_hash", "left").select("doc_id", "row", F.concat("spans", F.coalesce(outside, F.array().cast(SPAN))).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

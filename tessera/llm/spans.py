@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<kind:string,start:bigint,stop:bigint,found:string,part:string>>"
 
 
-def matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, kind: str, pattern: str | Column, group: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` in ``text``, in order.
 
     Each has its ``kind``, ``start`` and ``stop`` in code points (the end not
@@ -16,8 +16,9 @@ def matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     Splitting at the pattern gives the texts between matches, whose lengths
     place the matches. A text without a match isn't split.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    part = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    part = F.regexp_extract_all(text, pattern, F.lit(group))
     between = F.transform(F.split(text, pattern, -1), lambda t: F.length(t).cast("bigint"))
     zipped = F.arrays_zip(found.alias("found"), part.alias("part"), F.slice(between, F.lit(1), F.size(found)).alias("gap"))
     placed = F.aggregate(
@@ -39,7 +40,7 @@ def matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
             ).alias("out"),
         ),
     )["out"]
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPAN))
+    return F.when(F.regexp_like(text, pattern), placed).otherwise(F.array().cast(SPAN))
 
 
 def written(spans: Column, kinds: list[str]) -> Column:

@@ -64,3 +64,17 @@ def test_words_that_disclose_an_entity_are_generalised(spark):
     assert texts[2] == "ask [TERM] the clerk at [EMAIL] or call the desk 2"
     assert texts[103] == "ask the clerk or call the desk 3"
     assert found.count() == 65 and pii.personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_telling_word_is_found_at_any_distance_and_without_its_entity(spark):
+    far = "the desk is open and the clerk will help. " * 30
+    # İ has a lower-case form of two characters; the names and addresses are made up for the test.
+    rows = [(i, f"Ask Zorblax or İlkmaz, {far} write to zb.qux@example.com {'now ' * i}") for i in range(5)]
+    rows += [(10, f"Zorblax, ZORBLAX and unZorblaxed. {far}")] + [(100 + i, f"{far} call {i}") for i in range(80)]
+    # Copies are no further evidence: this text's rare words stay.
+    rows += [(1000 + i, "Quorvex sat by the pond, hp@example.com") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [s.found for s in r.spans if s.kind == "term"] for r in pii.personal_data(docs).collect()}
+    assert found[10] == ["Zorblax", "ZORBLAX"] and all(set(found[i]) >= {"Zorblax", "İlkmaz"} for i in range(5))
+    assert not any("zb" in w or "qux" in w for i in range(5) for w in found[i])
+    assert all(not found[i] for i in found if i >= 100)
