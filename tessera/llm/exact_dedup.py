@@ -86,9 +86,11 @@ def match_batch(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     ``n_bytes``, ``keep_id`` (the largest doc_id) and ``group_size``.
     """
     new = _keyed(_groups(batch), snapshot.shards)
-    positive = (
-        snapshot.filters.groupBy("shard").cogroup(new.select("shard", "key").groupBy("shard")).applyInPandas(_screen, "key long")
-    )
+    # A batch much larger than the snapshot has many digests per filter: several tasks then share one.
+    parts = 1 + batch.count() // (snapshot.shards * SHARD_KEYS)
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    keys = new.select("shard", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part"), "key")
+    positive = filters.groupBy("shard", "part").cogroup(keys.groupBy("shard", "part")).applyInPandas(_screen, "key long")
     flagged = new.join(positive.withColumn("maybe", F.lit(True)), "key", "left")
     columns = ["digest", "n_bytes", "keep_id", "group_size"]
     old = flagged.where("maybe").select("digest", "n_bytes", F.col("keep_id").alias("new_keep"), F.col("group_size").alias("new_size"), F.lit(True).alias("in_batch"))

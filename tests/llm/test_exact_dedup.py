@@ -35,3 +35,13 @@ def test_odd_rows(spark):
     digest = {r.doc_id: r.text_sha256 for r in exact_dedup.deduplicate(df).collect()}
     assert digest[5] == hashlib.sha256("É".encode()).hexdigest()
     assert exact_dedup.deduplicate(df.limit(0)).count() == 0
+
+
+def test_a_large_batch_on_an_empty_snapshot_is_shared_by_tasks(spark, monkeypatch, scratch):
+    monkeypatch.setattr(exact_dedup, "SHARD_KEYS", 50)
+    df = spark.createDataFrame([(i, f"text {i % 700}") for i in range(1_000)], "doc_id long, text string")
+    for archived in (0, 10, 900):
+        digested = exact_dedup.digests(df)
+        snapshot = exact_dedup.write_snapshot(digested.where(f"doc_id < {archived}"), f"{scratch}/{archived}")
+        got = exact_dedup.match_batch(digested.where(f"doc_id >= {archived}"), snapshot).collect()
+        assert sorted((r.keep_id, r.group_size) for r in got) == sorted((i + 700, 2) if i < 300 else (i, 1) for i in range(700))
