@@ -180,6 +180,15 @@ def score_user_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.score_pairs(model, split.filter(F.col("part") == "test"))
 
 
+def new_user_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Factors of users who joined after the fit: every fifth user, by a hash of the
+    id, is kept out of it and gets factors from their plays and the fitted items."""
+    run_dir = new_run_dir(spark, "new_user_factors")
+    plays = write_table(_canonical(spark, base_dir).withColumn("joined_late", F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0), f"{run_dir}/plays")
+    model = rec.train_implicit_als(plays.where("NOT joined_late"), seed=SEED, work_dir=f"{run_dir}/als_input", **ALS_PARAMS)
+    return rec.fold_in_users(model, plays.where("joined_late"), ALS_PARAMS["reg_param"], ALS_PARAMS["alpha"])
+
+
 def _top_k(spark: SparkSession, base_dir: str, run_dir: str) -> DataFrame:
     split = _written_split(spark, base_dir, run_dir)
     model = _fit(split, run_dir)

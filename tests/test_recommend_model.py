@@ -109,3 +109,28 @@ def test_saved_model_loads_with_the_same_factors(spark, model, scratch):
     a = {(r.kind, r.id): r.features for r in model.factors().collect()}
     b = {(r.kind, r.id): r.features for r in again.factors().collect()}
     assert a == b
+
+
+def test_folded_in_users_solve_the_last_step_of_the_fit(spark, model, taste_groups):
+    fitted = {r.user_id: r.features for r in model.user_factors().collect()}
+    got = {r.user_id: r for r in rec.fold_in_users(model, taste_groups, reg_param=0.1, alpha=10.0).collect()}
+    assert got.keys() == fitted.keys()
+    for user, r in got.items():
+        assert np.allclose(r.features, fitted[user], atol=2e-3)
+
+
+def test_new_users_get_the_taste_of_what_they_played(spark, model):
+    big = 2**33
+    rows = [(5, big + 1, 2), (5, big + 1, 7), (5, big + 2, 9), (5, None, 3), (6, 12345, 4), (None, big + 1, 1), (8, big + 101, 1)]
+    plays = spark.createDataFrame(rows, "user_id bigint, item_id bigint, plays bigint").withColumn("features", F.lit("x"))
+    got = {r.user_id: r for r in rec.fold_in_users(model, plays, reg_param=0.1, alpha=10.0).collect()}
+    assert {u: r.n_items for u, r in got.items()} == {5: 2, 8: 1}
+    items = {r.item_id: np.array(r.features, dtype=float) for r in model.item_factors().collect()}
+    every = np.stack(list(items.values()))
+    for user, played in ((5, {big + 1: 9, big + 2: 9}), (8, {big + 101: 1})):
+        y, trust = np.stack([items[i] for i in played]), 10.0 * np.array(list(played.values()))
+        left = every.T @ every + y.T @ np.diag(trust) @ y + 0.1 * len(played) * np.eye(4)
+        assert np.allclose(got[user].features, np.linalg.solve(left, y.T @ (1 + trust)))
+        scores = {g: np.mean([f @ got[user].features for i, f in items.items() if (i - big) // 100 == g]) for g in (0, 1)}
+        assert max(scores, key=scores.get) == (0 if user == 5 else 1)
+    assert rec.fold_in_users(model, plays.limit(0)).count() == 0
