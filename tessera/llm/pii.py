@@ -53,8 +53,8 @@ def find_personal_data(text: Column) -> Column:
 
 
 def _counted(once: DataFrame, least_docs: int, most_docs: float) -> DataFrame:
-    """``term``, ``entity`` and ``n``: texts with the word and the entity, or, where
-    ``entity`` is null, with the word at all.
+    """``term`` (a word's hash), ``entity`` and ``n``: texts with the word and the entity,
+    or, where ``entity`` is null, with the word at all.
 
     Entities in too few texts, or in so many that no word can tell much about
     them, are left out before any word is counted with them.
@@ -64,7 +64,7 @@ def _counted(once: DataFrame, least_docs: int, most_docs: float) -> DataFrame:
     by_text = mentions.join(protected, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
     none = F.array(F.lit(None).cast("bigint"))
     together = once.join(by_text, "text_hash", "left").select(
-        F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"), F.concat(none, F.coalesce("entities", F.array().cast("array<bigint>"))).alias("entities")
+        F.explode("terms").alias("term"), F.concat(none, F.coalesce("entities", F.array().cast("array<bigint>"))).alias("entities")
     )
     return together.select("term", F.explode("entities").alias("entity")).groupBy("term", "entity").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
 
@@ -85,10 +85,13 @@ def personal_data(docs: DataFrame, least_docs: int = 3, share: float = 0.5, bits
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     words = F.filter(F.array_distinct(F.split(F.regexp_replace("text", EMAIL, " "), r"\P{L}+")), lambda w: F.length(w) >= 3)
     found = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text_hash", find_personal_data(F.col("text")).alias("spans"), words.alias("words"))
-    found = write_table(found, f"{run}/found")
+    found = write_table(found.withColumn("line", F.monotonically_increasing_id()), f"{run}/found")
 
-    total = max(1, found.select("text_hash").distinct().count())
-    once = found.select("text_hash", "spans", "words").dropDuplicates(["text_hash"])
+    # Counting goes by one of the copies of a text and by hashes of its words, to move little.
+    chosen = write_table(found.groupBy("text_hash").agg(F.min("line").alias("line")).select("line"), f"{run}/chosen")
+    total = max(1, chosen.count())
+    terms = F.array_distinct(F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    once = found.select("line", "text_hash", "spans", terms.alias("terms")).join(chosen, "line", "left_semi")
     counted = write_table(_counted(once, least_docs, total / 2**bits), f"{run}/counted")
     with_term = counted.where("entity IS NULL").select("term", F.col("n").alias("with_term"))
     pairs = counted.where("entity IS NOT NULL").withColumnRenamed("n", "both")
@@ -99,7 +102,7 @@ def personal_data(docs: DataFrame, least_docs: int = 3, share: float = 0.5, bits
     telling = write_table(told.where(surprise >= bits).select("term").distinct(), f"{run}/telling")
 
     # Only texts with such words are searched for their places.
-    said = found.select("text_hash", F.explode("words").alias("word")).join(telling, F.lower("word") == F.col("term"), "left_semi")
+    said = found.select("text_hash", F.explode("words").alias("word")).join(telling, F.xxhash64(F.lower("word")) == F.col("term"), "left_semi")
     said = write_table(said.groupBy("text_hash").agg(F.collect_set("word").alias("said")), f"{run}/said")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("said", "|"), F.lit(r")(?!\p{L})"))
     placed = texts.join(said, "text_hash").select("text_hash", matches(F.col("text"), "term", pattern).alias("terms"))
