@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.operators import classify as clf
 from tessera.operators import metrics
 from tessera.operators.importance import feature_importance
+from tessera.operators.pruning import prune
 from tessera.operators.sampling import split_parts
 from tessera.sources import cover as src
 from tessera.tables import new_run_dir, read_table, write_table
@@ -226,6 +227,27 @@ def tune_tree_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ranked(grid, True)
 
 
+def pruned_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A full-depth categorical tree before and after pruning by the validation part.
+
+    One row for each: its leaves, and its accuracy on the validation part, which
+    never falls, and on the test part, which neither the fit nor the pruning has seen.
+    """
+    run_dir = new_run_dir(spark, "pruned_tree")
+    ex = write_table(_collapsed_split(spark, base_dir, run_dir), f"{run_dir}/examples")
+    model = clf.fit_tree(_part(ex, "train"), *CATEGORICAL_DEFAULT, seed=SEED)
+    pruned = prune(model, _part(ex, "validation"), f"{run_dir}/tree")
+    held_out = _part(ex, "validation", "test")
+    rows = []
+    for name, leaves, scored in (
+        ("full", (model.numNodes + 1) // 2, clf.predict_tree(model, held_out)),
+        ("pruned", pruned.leaves, pruned.predict(held_out)),
+    ):
+        acc = {r.part: r.accuracy for r in metrics.accuracy_by(scored, "part").collect()}
+        rows.append((name, leaves, acc.get("validation"), acc.get("test")))
+    return spark.createDataFrame(rows, "tree string, leaves long, validation_accuracy double, test_accuracy double")
+
+
 def _refit(ex: DataFrame, params, run_dir: str) -> tuple[float, float]:
     refit_rows = _part(ex, "train", "validation")
     model = clf.fit_tree(refit_rows, *params, seed=SEED)
