@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters encoded at once at the leaves of the tree.
-LEAF_CHARS = 32_768
+LEAF_CHARS = 400
+
+#: A visible character before a space or line feed.
+CUT = re.compile(r"\S(?=[ \n])")
 
 Encode = Callable[[str], list[int]]
 
@@ -52,7 +56,7 @@ def _codec(ranks: bytes) -> tuple[Encode, list[bytes]]:
 
 def _sure_cuts(text: str, begin: int, end: int) -> list[int]:
     """First and last place within a range where a visible character is followed by a space."""
-    places = [i for i in range(max(begin, 1), end) if text[i] in " \n" and not text[i - 1].isspace()]
+    places = [m.end() for m in CUT.finditer(text, max(begin, 1) - 1, end)]
     return [places[0], places[-1]] if places else []
 
 
@@ -67,7 +71,7 @@ def _kept(ids: list[int], pieces: list[bytes], size: int, from_end: bool) -> lis
 
 def encode_tree(text: str, encode: Encode, pieces: list[bytes], leaf: int = LEAF_CHARS) -> list[int]:
     """The ids of ``text``, equal to ``encode(text)``."""
-    if len(text) <= max(leaf, 2):
+    if len(text) <= max(leaf, 2) or not CUT.search(text):  # without a sure change every window is the whole text
         return encode(text)
     middle = len(text) // 2
     left, right = encode_tree(text[:middle], encode, pieces, leaf), encode_tree(text[middle:], encode, pieces, leaf)
