@@ -50,6 +50,11 @@ class Index:
         return (size2 - apart**2) / 2 + 1e-9 * size2 + 1e-6  # the margin covers rounding
 
 
+def _cut(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
+
+
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     """Arrays as rows of a matrix, short ones filled with zeros."""
     out = np.zeros((len(column), dims))
@@ -106,7 +111,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     plain = Index(_choose_pivots(sample, min(PIVOTS, len(sample), 1 + rows // 2000)), length2, pd.DataFrame())
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _cut(batches, BLOCK_ROWS):
             m = _matrix(batch.column("vector"), dims)
             d = plain.distances(m, _added(m, length2))
             yield pa.record_batch(
@@ -117,7 +122,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     index = write_table(base.mapInArrow(keyed, "vec_id long, vector binary, is_query boolean, pivot int, distance double"), f"{run}/index")
     rings = min(RINGS, 1 + rows // (1000 * len(plain.pivots)))
     # At most PIVOTS rows of RINGS numbers: small whatever the table's size.
-    cuts = index.groupBy("pivot").agg(F.percentile_approx("distance", [(i + 1) / rings for i in range(rings)], 10_000).alias("cuts"))
+    # They are written, as approximate percentiles may differ each time they are computed.
+    cuts = write_table(index.groupBy("pivot").agg(F.percentile_approx("distance", [(i + 1) / rings for i in range(rings)], 10_000).alias("cuts")), f"{run}/cuts")
     ring = F.least(F.size(F.filter("cuts", lambda c: c < F.col("distance"))), F.lit(rings - 1))
     celled = index.join(F.broadcast(cuts), "pivot").withColumn("cell", F.col("pivot") * rings + ring)
     summary = celled.groupBy("cell", "pivot").agg(F.min("distance").alias("near"), F.max("distance").alias("far"), F.count("*").alias("rows"))
@@ -136,8 +142,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, sizes = found.rings["cell"].to_numpy(dtype=np.int32), found.rings["rows"].to_numpy(dtype=np.int64)
-            for batch in batches:
-                q = np.stack([np.frombuffer(v.as_py()) for v in batch.column("vector")]) if batch.num_rows else np.zeros((0, dims))
+            for batch in _cut(batches, QUERY_ROWS):
+                q = np.stack([np.frombuffer(v.as_py()) for v in batch.column("vector")])
                 best, least = found.best_scores(q), np.nan_to_num(batch.column("least").to_numpy(zero_copy_only=False).astype(float), nan=-np.inf)
                 order = np.argsort(-best, axis=1, kind="stable")
                 before = np.cumsum(sizes[order], axis=1) - sizes[order]
