@@ -64,8 +64,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3,
     than its own words starts over; the document at the budget's end is taken in
     part. ``finish`` is the virtual time at which a document is first complete.
 
-    The order within a source is a hash of the seed and the id, so reruns agree
-    for any partitioning. Rows that share a doc_id are separate documents. A
+    The order within a source is a hash of the seed and the id, or the text of a
+    row without one, so reruns agree for any partitioning. Rows that share a doc_id are separate documents. A
     null or blank text has no words and is never taken. Other columns are not
     read; an empty table gives no rows.
     """
@@ -75,7 +75,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3,
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("place"),
+        F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("place"),
     )
     sized = write_table(sized, f"{run}/sizes")
     totals = write_table(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")), f"{run}/sources")

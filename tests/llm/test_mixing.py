@@ -1,5 +1,6 @@
+import heapq
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tessera.llm.mixing import mix, mixed_documents, source_mix
 
@@ -37,6 +38,34 @@ def test_sources_get_their_targets(spark, sf0001, odd):
         assert sorted((r.doc_id, r.taken) for r in rows) == sorted((r.doc_id, r.taken) for r in source_mix(spark, base).collect())
 
 
+def test_words_are_taken_as_a_plain_queue_serves_them(spark, sf0001):
+    """One word at a time over all sources, by virtual time, until time 1."""
+    rows = source_mix(spark, sf0001).collect()
+    queues = defaultdict(list)
+    for i, r in enumerate(rows):
+        if r.size:
+            queues[r.source].append((r.finish, i))
+    waiting, served, taken = [], Counter(), Counter()
+    for source, queue in queues.items():
+        queue.sort()
+        end = 0
+        for finish, i in queue:
+            end += rows[i].size
+            assert abs(finish - end / rows[i].target) < 1e-9
+        words = [i for _, i in queue for _ in range(rows[i].size)] * 3
+        waiting.append((0.5 / rows[queue[0][1]].target, source or "", words, rows[queue[0][1]].target))
+    heapq.heapify(waiting)
+    while waiting:
+        time, source, words, target = heapq.heappop(waiting)
+        if time <= 1 + 1e-12:
+            taken[words[served[source]]] += 1
+            served[source] += 1
+            if served[source] < len(words):
+                heapq.heappush(waiting, ((served[source] + 0.5) / target, source, words, target))
+    assert [r.taken for r in rows] == [taken[i] for i in range(len(rows))]
+    assert abs(sum(taken.values()) - sum(r.size for r in rows)) <= len(queues)
+
+
 def test_odd_rows_and_the_mix_itself(spark):
     rows = [(i, " ".join([f"w{i}"] * (i % 7)), "big" if i % 3 else "é", 0) for i in range(60)]
     rows += [(60, None, "big", 0), (61, "one two", None, 0), (61, "one two", None, 0), (None, "a\tb \n c", "z", 0)]
