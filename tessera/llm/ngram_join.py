@@ -40,6 +40,9 @@ MORE = 5
 #: Shingles of all members of a group, but for one larger member.
 GROUP_SHINGLES = 400_000
 
+#: Bytes of text whose shingles are made at once; they take about 50 times as much memory.
+TEXT_BYTES = 1_000_000
+
 
 def _counters(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles with the same last bits occur in all documents."""
@@ -47,7 +50,7 @@ def _counters(docs: DataFrame, words: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, most=TEXT_BYTES):
                 every = np.concatenate(shingle_sets(texts, words))
                 total += np.bincount((every % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         at = np.flatnonzero(total)
@@ -64,7 +67,7 @@ def _named_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, most=TEXT_BYTES):
                 sets = shingle_sets(texts, words)
                 yield pa.record_batch([rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64()), rows.column("text_hash")], names=["doc_id", "n_shingles", "set", "text_hash"])
 
@@ -83,7 +86,7 @@ def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task count once
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, most=TEXT_BYTES):
                 names, kept = [], []
                 for s in shingle_sets(texts, words):
                     name = set_name(s)
@@ -123,7 +126,7 @@ def _compare(words: int, percent: int):
         """Links of one task: each set with its number of links here and one
         set of every part of the group that it is linked with."""
         texts = pa.RecordBatch.from_pandas(rows[["text"]], preserve_index=False)
-        rows["shingles"] = [s for _, some in slices(texts) for s in shingle_sets(some, words)]
+        rows["shingles"] = [s for _, some in slices(texts, most=TEXT_BYTES) for s in shingle_sets(some, words)]
         rows = rows.drop_duplicates("set").sort_values("set").reset_index(drop=True)
         inside, sets, tokens = rows["inside"].to_numpy(dtype=bool), rows["set"].to_numpy(), rows["shingles"].tolist()
         member = np.flatnonzero(inside)
@@ -204,7 +207,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Each set goes to its tasks as one of its texts, which is shorter than its shingles. Texts
     # are fetched by their hash, once each: a doc_id may be null or name many texts.
     chosen = named.join(grouped.select("set"), "set").groupBy("set").agg(F.min("text_hash").alias("text_hash"))
-    once = docs.select(F.xxhash64("text").alias("text_hash"), "text").groupBy("text_hash").agg(F.first("text").alias("text"))
+    chosen = write_table(chosen, f"{run}/chosen")
+    # Other texts go first: before any shuffle where Spark finds the hashes small enough to broadcast.
+    some = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen.select("text_hash"), "text_hash", "left_semi")
+    once = some.groupBy("text_hash").agg(F.first("text").alias("text"))
     texts = work.join(chosen, "set").join(once, "text_hash").drop("text_hash")
     found = write_table(texts.groupBy("group", "other").applyInPandas(_compare(words, percent), "a long, b long, links long"), f"{run}/links")
     parts = connected_components(found.where("a != b"), "a", "b")
