@@ -40,6 +40,9 @@ MORE = 5
 #: Shingles of all members of a group, but for one larger member.
 GROUP_SHINGLES = 400_000
 
+#: Bits that mark the texts to compare: 64 to a row, which is what is broadcast.
+MARKS = 1 << 24
+
 #: Bytes of text whose shingles are made at once; they take about 50 times as much memory.
 TEXT_BYTES = 1_000_000
 
@@ -104,6 +107,18 @@ def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "shingle long, set long")
 
 
+def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``text_hash`` is not in ``chosen``.
+
+    Every chosen hash marks one of ``MARKS`` bits, so other texts go before any
+    shuffle. With very many chosen ones more of the others stay; they find no partner later.
+    """
+    place = F.pmod("text_hash", F.lit(MARKS))
+    slot, bit = F.shiftright(place, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(pmod(text_hash, {MARKS}) & 63 AS int))")
+    marks = chosen.groupBy(slot).agg(F.bit_or(bit).alias("marks"))
+    return texts.withColumn("slot", slot).join(F.broadcast(marks), "slot").where(F.col("marks").bitwiseAND(bit) != 0).drop("slot", "marks")
+
+
 def _overlaps(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each query, the members it is linked with. Bounds come first."""
     sizes = np.array([len(m) for m in members])
@@ -208,9 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # are fetched by their hash, once each: a doc_id may be null or name many texts.
     chosen = named.join(grouped.select("set"), "set").groupBy("set").agg(F.min("text_hash").alias("text_hash"))
     chosen = write_table(chosen, f"{run}/chosen")
-    # Other texts go first: before any shuffle where Spark finds the hashes small enough to broadcast.
-    some = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen.select("text_hash"), "text_hash", "left_semi")
-    once = some.groupBy("text_hash").agg(F.first("text").alias("text"))
+    once = _likely(docs.select(F.xxhash64("text").alias("text_hash"), "text"), chosen).groupBy("text_hash").agg(F.first("text").alias("text"))
     texts = work.join(chosen, "set").join(once, "text_hash").drop("text_hash")
     found = write_table(texts.groupBy("group", "other").applyInPandas(_compare(words, percent), "a long, b long, links long"), f"{run}/links")
     parts = connected_components(found.where("a != b"), "a", "b")
