@@ -46,6 +46,14 @@ def test_same_seed_same_factors(taste_groups, model):
         assert np.allclose(a[k], b[k])
 
 
+def test_each_iteration_lets_spark_delete_its_files(taste_groups, monkeypatch):
+    fits = []
+    fit = rec.ALS.fit
+    monkeypatch.setattr(rec.ALS, "fit", lambda als, ratings: fits.append(als) or fit(als, ratings))
+    rec.train_implicit_als(taste_groups, rank=2, max_iter=2)
+    assert [als.getCheckpointInterval() for als in fits] == [1]
+
+
 def test_scores_are_dot_products_and_unknown_pairs_drop(spark, model):
     f = {(r.kind, r.id): np.array(r.features, dtype=float) for r in model.factors().collect()}
     u, i = 2**33, 2**33 + 1
