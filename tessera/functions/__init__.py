@@ -5,6 +5,7 @@ code generation and never leave the JVM.
 """
 
 from tessera.functions.columns import (
+    all_finite,
     dot,
     euclidean,
     first_hot_position,
@@ -16,6 +17,7 @@ from tessera.functions.columns import (
 )
 
 __all__ = [
+    "all_finite",
     "dot",
     "euclidean",
     "first_hot_position",

@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import all_finite
+
 FEATURES = ["f0"] + [f"f{i}" for i in range(4, 41)]
 
 
 def checked(rows: DataFrame) -> DataFrame:
     """``rows`` with the 38 numbers as doubles; a missing or non-finite one fails the job."""
-    ok = F.lit(True)
-    for c in FEATURES:
-        ok = ok & F.coalesce(F.abs(F.col(c)) < float("inf"), F.lit(False))
-    kept = rows.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing or non-finite feature"))))
+    kept = rows.filter(F.when(all_finite(FEATURES), F.lit(True)).otherwise(F.raise_error(F.lit("connection record with a missing or non-finite feature"))))
     return kept.withColumns({c: F.col(c).cast("double") for c in FEATURES})
 
 

@@ -1,7 +1,9 @@
 """Rows here are deliberately malformed, made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions import all_finite
 from tessera.operators import cluster
 from tessera.operators.topics import major_topics
 from tessera.sources.connections import FEATURES, labeled_mixed
@@ -56,3 +58,9 @@ def test_only_the_last_line_end_ends_a_text(spark, scratch):
     with open(f"{scratch}/a.txt", "w") as f:
         f.write("a\n\n")
     assert [r.value for r in read_lines(spark, scratch, line_numbers=True).orderBy("line_no").collect()] == ["a", ""]
+
+
+def test_all_finite_sees_every_column(spark):
+    rows = [(1.0, 2), (-1e308, 0), (None, 1), (1.0, None), (float("nan"), 1), (float("-inf"), 1)]
+    found = spark.createDataFrame(rows, "a double, b int").select(F.coalesce(all_finite(["a", "b"]), F.lit(False)).alias("ok"))
+    assert [r.ok for r in found.collect()] == [True, True, False, False, False, False]
