@@ -58,3 +58,21 @@ def test_thresholds_are_middles_or_fill_bins_evenly():
     assert deep_trees.thresholds(np.array([1.0, 3.0, 3.0, 7.0]), 10).tolist() == [2.0, 5.0]
     assert deep_trees.thresholds(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]
     assert deep_trees.thresholds(np.array([4.0, 4.0]), 4).tolist() == []
+
+
+def test_spark_grows_no_more_levels_than_tasks_need():
+    assert [deep_trees.top_depth(n) for n in (50_000, 5_000_000, 40_000_000)] == [6, 6, 9]
+    assert [deep_trees.top_depth(n, 20) for n in (50_000, 500_000, 5_000_000)] == [2, 3, 6]
+
+
+def test_sorted_and_counted_groups_are_the_same():
+    keys = np.array([7, 2, 7, 0, 2])
+    for bound in (8, 1000):
+        used, group = deep_trees._groups(keys, bound)
+        assert used.tolist() == [0, 2, 7] and group.tolist() == [2, 1, 2, 0, 1]
+
+
+def test_a_forest_is_saved_as_it_is(noisy, monkeypatch, scratch):
+    monkeypatch.setattr(clf, "WHOLE_ROWS", 0)
+    model = clf.fit_forest(noisy, num_trees=3, max_depth=12, path=f"{scratch}/forest")
+    assert [_nodes(t) for t in type(model).load(f"{scratch}/forest").trees] == [_nodes(t) for t in model.trees]
