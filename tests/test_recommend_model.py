@@ -142,3 +142,7 @@ def test_new_users_get_the_taste_of_what_they_played(spark, model):
         scores = {g: np.mean([f @ got[user].features for i, f in items.items() if (i - big) // 100 == g]) for g in (0, 1)}
         assert max(scores, key=scores.get) == (0 if user == 5 else 1)
     assert rec.fold_in_users(model, plays.limit(0)).count() == 0
+
+
+def test_blocks_stay_few_since_factors_are_copied_to_each():
+    assert [rec.block_count(n) for n in (1000, 90_000_000, 800_000_000)] == [10, 11, 100]
