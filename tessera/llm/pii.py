@@ -52,18 +52,22 @@ def find_personal_data(text: Column) -> Column:
     )
 
 
-def _counted(once: DataFrame, least_docs: int, most_docs: float) -> DataFrame:
+def _counted(found: DataFrame, chosen: DataFrame, least_docs: int, most_docs: float) -> DataFrame:
     """``term`` (a word's hash), ``entity`` and ``n``: texts with the word and the entity,
-    or, where ``entity`` is null, with the word at all.
+    or, where ``entity`` is null, with the word at all. ``chosen`` has the ``line`` of one copy of each text.
 
     Entities in too few texts, or in so many that no word can tell much about
-    them, are left out before any word is counted with them.
+    them, are left out before any word is counted with them. Words are by far the most
+    to move, so they are moved once, to the entities of their texts.
     """
-    mentions = once.select("text_hash", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["found"]))))).alias("entity"))
+    named = found.where(F.size("spans") > 0).select("line", "spans").join(chosen, "line", "left_semi")
+    mentions = named.select("line", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["found"]))))).alias("entity"))
     protected = mentions.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n").between(least_docs, most_docs)).select("entity")
-    by_text = mentions.join(protected, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
+    by_text = mentions.join(protected, "entity").groupBy("line").agg(F.collect_list("entity").alias("entities"))
     none = F.array(F.lit(None).cast("bigint"))
-    together = once.join(by_text, "text_hash", "left").select(
+    terms = F.array_distinct(F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    texts = found.select("line", terms.alias("terms")).join(chosen.join(by_text, "line", "left"), "line")
+    together = texts.select(
         F.explode("terms").alias("term"), F.concat(none, F.coalesce("entities", F.array().cast("array<bigint>"))).alias("entities")
     )
     return together.select("term", F.explode("entities").alias("entity")).groupBy("term", "entity").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
@@ -90,9 +94,7 @@ def personal_data(docs: DataFrame, least_docs: int = 3, share: float = 0.5, bits
     # Counting goes by one of the copies of a text and by hashes of its words, to move little.
     chosen = write_table(found.groupBy("text_hash").agg(F.min("line").alias("line")).select("line"), f"{run}/chosen")
     total = max(1, chosen.count())
-    terms = F.array_distinct(F.transform("words", lambda w: F.xxhash64(F.lower(w))))
-    once = found.select("line", "text_hash", "spans", terms.alias("terms")).join(chosen, "line", "left_semi")
-    counted = write_table(_counted(once, least_docs, total / 2**bits), f"{run}/counted")
+    counted = write_table(_counted(found, chosen, least_docs, total / 2**bits), f"{run}/counted")
     with_term = counted.where("entity IS NULL").select("term", F.col("n").alias("with_term"))
     pairs = counted.where("entity IS NOT NULL").withColumnRenamed("n", "both")
     with_entity = found.select("text_hash", F.explode("spans.found").alias("found")).select("text_hash", F.xxhash64(F.lower("found")).alias("entity"))
