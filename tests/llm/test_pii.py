@@ -78,3 +78,17 @@ def test_a_telling_word_is_found_at_any_distance_and_without_its_entity(spark):
     assert found[10] == ["Zorblax", "ZORBLAX"] and all(set(found[i]) >= {"Zorblax", "İlkmaz"} for i in range(5))
     assert not any("zb" in w or "qux" in w for i in range(5) for w in found[i])
     assert all(not found[i] for i in found if i >= 100)
+
+
+def test_words_of_a_text_are_moved_once(spark, capsys):
+    # The addresses are made up for the test.
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = spark.createDataFrame([(i, ["word"], [("email", 0, 3, "a@b.c", "a@b.c")]) for i in range(4)], f"line long, words array<string>, spans {pii.SPAN}")
+        counted = pii._counted(found, found.select("line").where("line > 0"), 3, 10.0)
+        counted.explain("formatted")
+        assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bterms#", capsys.readouterr().out)) == 1
+        assert sorted((r.entity is None, r.n) for r in counted.collect()) == [(False, 3), (True, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
