@@ -37,3 +37,17 @@ def test_wide_listeners_count_like_others(spark, monkeypatch, wide, k, least):
     df = spark.createDataFrame([(u, i, 1) for u, i in rows], "user_id long, item_id long, common int")
     assert sorted(map(tuple, related.similar_items(df, k, least).collect())) == _plain(rows, k, least)
     assert related.similar_items(df.limit(0)).count() == 0
+
+
+def test_pairs_counted_in_turns_give_the_same_items(spark, monkeypatch):
+    written, write = {}, related.write_table
+    monkeypatch.setattr(related, "write_table", lambda df, path: written.setdefault(path.split("/")[-1], write(df, path)))
+    monkeypatch.setattr(related, "TURN_PAIRS", 300)
+    monkeypatch.setattr(related, "WIDE", 1)
+    monkeypatch.setattr(related, "WIDE_ITEMS", 12)
+    rng = random.Random(7)
+    rows = [(u, i) for u in range(3) for i in range(40) if rng.random() < 0.6] + [(rng.randrange(10, 60), rng.randrange(40)) for _ in range(300)]
+    got = related.similar_items(spark.createDataFrame(rows, "user_id long, item_id long"), 4, 2)
+    assert sorted(map(tuple, got.collect())) == _plain(rows, 4, 2)
+    turns = [df for name, df in written.items() if name.startswith("turn=")]
+    assert len(turns) > 3 and all(df.count() for df in turns)
