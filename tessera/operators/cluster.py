@@ -18,8 +18,28 @@ from tessera.functions import euclidean
 from tessera.tables import persist_ordered
 
 
-def _kmeans(k: int, seed: int, max_iter: int = 100, tol: float = 1e-7) -> KMeans:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vec", weightCol="rows")
+#: Distinct vectors from which on a single fit keeps every core busy.
+MANY_VECTORS = 2_000_000
+
+
+def _fit(vec: DataFrame, k: int, seed: int, max_iter: int = 100, tol: float = 1e-7) -> KMeansModel:
+    """K-means of persisted ``_vectors``.
+
+    If its input is persisted, Spark ML unpacks all vectors anew in every iteration,
+    which takes most of the time. A filtered input doesn't count as persisted, so
+    Spark ML keeps its own unpacked copy until the fit is done.
+    """
+    learner = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="vec", weightCol="rows")
+    return learner.fit(_unpersisted(vec))
+
+
+def _unpersisted(vec: DataFrame) -> DataFrame:
+    return vec.where("rows > 0")  # which holds for all of them
+
+
+def _at_a_time(vec: DataFrame, parallelism: int) -> int:
+    """Fits to run at the same time: on many vectors one, since each keeps a copy of them."""
+    return max(1, parallelism) if vec.count() < MANY_VECTORS else 1
 
 
 def _vectors(df: DataFrame, features: str) -> DataFrame:
@@ -40,7 +60,7 @@ def fit_kmeans(
     """
     vec = _vectors(df, features)
     try:
-        return _kmeans(k, seed, max_iter, tol).fit(vec)
+        return _fit(vec, k, seed, max_iter, tol)
     finally:
         vec.unpersist()
 
@@ -102,7 +122,7 @@ def clustering_score(df: DataFrame, k: int, seed: int = 42, features: str = "fea
     centroid (not squared, not a sum, not silhouette), with the model."""
     vec = _vectors(df, features)
     try:
-        model = _kmeans(k, seed).fit(vec)
+        model = _fit(vec, k, seed)
         return _mean_distance(model, vec), model
     finally:
         vec.unpersist()
@@ -122,11 +142,11 @@ def sweep_k(
     vec = _vectors(df, "features")
 
     def score(k: int) -> tuple[int, float]:
-        model = _kmeans(int(k), seed).fit(vec)
+        model = _fit(vec, int(k), seed)
         return int(k), _mean_distance(model, vec)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=_at_a_time(vec, parallelism)) as pool:
             rows = list(pool.map(score, ks))
     finally:
         vec.unpersist()
@@ -141,12 +161,12 @@ def cluster_sizes_by_k(
     vec = _vectors(df, "features")
 
     def sizes(k: int) -> DataFrame:
-        model = _kmeans(int(k), seed).fit(vec).setPredictionCol("cluster")
+        model = _fit(vec, int(k), seed).setPredictionCol("cluster")
         counts = model.transform(vec).groupBy("cluster").agg(F.sum("rows").cast("bigint").alias("rows"))
         return counts.select(F.lit(int(k)).alias("k"), F.col("cluster").cast("int").alias("cluster"), "rows").collect()
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=_at_a_time(vec, parallelism)) as pool:
             rows = [tuple(r) for part in pool.map(sizes, ks) for r in part]
     finally:
         vec.unpersist()

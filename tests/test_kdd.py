@@ -110,3 +110,16 @@ def test_cluster_sizes_cover_every_row_for_each_k(spark, sf0001):
         sizes = [r for r in rows if r.k == k]
         assert sum(r.rows for r in sizes) == n
         assert 1 <= len(sizes) <= k and all(0 <= r.cluster < k for r in sizes)
+
+
+def test_fits_keep_their_own_unpacked_vectors(spark):
+    df = spark.createDataFrame([([float(i), float(i % 3)],) for i in range(60)], "features array<double>")
+    vec = cluster._vectors(df, "features")
+    assert vec.storageLevel.useMemory and not cluster._unpersisted(vec).storageLevel.useMemory
+    vec.unpersist()
+
+
+def test_many_vectors_are_fitted_once_at_a_time(spark, monkeypatch):
+    assert cluster._at_a_time(spark.range(10), 4) == 4
+    monkeypatch.setattr(cluster, "MANY_VECTORS", 10)
+    assert cluster._at_a_time(spark.range(10), 4) == 1
